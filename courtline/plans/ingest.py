@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.records import first_valid_date, nan_to_null, season_from_path
 from courtline.operators.dedup import CONFLICT, LATEST, flag_incomplete_groups, version_status
+from courtline.session import job_dir
 from courtline.sources import feeds
 
 NOT_TWO_TEAMS = "not_two_teams"
@@ -150,8 +151,32 @@ def write_betting_lines_ingest(raw: DataFrame, out_dir: str) -> IngestOutput:
     return _write_ingest(annotate_betting_lines(raw), CLEAN_LINE_COLUMNS, out_dir, with_counts=True)
 
 
+def ingest_box_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the box-score ingest job and return the clean table as written.
+
+    Writes the clean table partitioned by season, the quarantine with reasons
+    and per-season load counts under ``out_dir`` (by default a fresh folder
+    under the session's shared checkpoint folder).
+    """
+    out = out_dir or job_dir(spark, "ingest_box_scores")
+    raw = feeds.box_scores(spark, data_dir)
+    written = write_box_scores_ingest(raw, out)
+    schema = clean_box_scores(raw).schema
+    return spark.read.schema(schema).parquet(written.clean_path).select(*CLEAN_BOX_COLUMNS)
+
+
+def ingest_betting_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the betting-line ingest job and return the clean table as written."""
+    out = out_dir or job_dir(spark, "ingest_betting_lines")
+    raw = feeds.betting_lines(spark, data_dir)
+    written = write_betting_lines_ingest(raw, out)
+    schema = clean_betting_lines(raw).schema
+    return spark.read.schema(schema).parquet(written.clean_path).select(*CLEAN_LINE_COLUMNS)
+
+
 def _sql_nan_to_null(c: str) -> str:
-    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+    # Tested through text: DuckDB folds isnan() to false when Parquet statistics show no NaN.
+    return f"CASE WHEN lower(CAST({c} AS VARCHAR)) = 'nan' THEN NULL ELSE {c} END AS {c}"
 
 
 _VERSIONED_SQL = """

@@ -57,18 +57,37 @@ def _normalise(df: pd.DataFrame, digits: int) -> pd.DataFrame:
     return out
 
 
-def assert_same_rows(spark_df, sql: str, data_dir: str, digits: int = 6) -> int:
-    """Assert that both engines return the same multiset of rows and the same column names."""
+def _float_columns(df: pd.DataFrame) -> list[str]:
+    return [c for c in df.columns if pd.api.types.is_float_dtype(df[c])]
+
+
+def assert_same_rows(spark_df, sql: str, data_dir: str, digits: int = 6, rel: float = 1e-9) -> int:
+    """Assert that both engines return the same multiset of rows and the same column names.
+
+    Rows are matched after sorting on every column (floats rounded to
+    ``digits``); floats must then agree within a relative ``rel``.
+    """
     left = spark_df.toPandas()
     right = duckdb_frame(sql, data_dir)
     assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
-    ln, rn = _normalise(left, digits), _normalise(right, digits)
-    assert len(ln) == len(rn), f"row counts differ: spark {len(ln)} duckdb {len(rn)}"
+    assert len(left) == len(right), f"row counts differ: spark {len(left)} duckdb {len(right)}"
+    floats = sorted(set(_float_columns(left)) | set(_float_columns(right)))
+    ln, rn = _normalise(left, 3), _normalise(right, 3)
     key = list(ln.columns)
-    ls = ln.astype(str).sort_values(key).reset_index(drop=True)
-    rs = rn.astype(str).sort_values(key).reset_index(drop=True)
-    diff = (ls != rs).any(axis=1)
-    if diff.any():
-        i = int(np.argmax(diff.values))
-        raise AssertionError(f"{int(diff.sum())} rows differ; first:\nspark  {ls.iloc[i].to_dict()}\nduckdb {rs.iloc[i].to_dict()}")
-    return len(ln)
+    lo = ln.astype(str).sort_values(key).index
+    ro = rn.astype(str).sort_values(key).index
+    lf, rf = left.loc[lo].reset_index(drop=True), right.loc[ro].reset_index(drop=True)
+    ls, rs = ln.loc[lo].reset_index(drop=True), rn.loc[ro].reset_index(drop=True)
+    bad = np.zeros(len(ls), dtype=bool)
+    for c in key:
+        if c in floats:
+            a = pd.to_numeric(lf[c], errors="coerce").to_numpy(dtype=float)
+            b = pd.to_numeric(rf[c], errors="coerce").to_numpy(dtype=float)
+            same = np.isclose(a, b, rtol=rel, atol=rel) | (np.isnan(a) & np.isnan(b))
+            bad |= ~same
+        else:
+            bad |= (ls[c].astype(str) != rs[c].astype(str)).to_numpy()
+    if bad.any():
+        i = int(np.argmax(bad))
+        raise AssertionError(f"{int(bad.sum())} rows differ; first:\nspark  {lf.iloc[i].to_dict()}\nduckdb {rf.iloc[i].to_dict()}")
+    return len(ls)
