@@ -127,7 +127,8 @@ def column_means(df: DataFrame, columns: list[str]) -> DataFrame:
 def impute_mean(df: DataFrame, columns: list[str]) -> DataFrame:
     """NULLs replaced by the column mean over the whole table; a column with no value stays NULL.
 
-    All means come from one global aggregate, inlined as a scalar subquery.
+    The means come from one distributed aggregate whose single result row is
+    applied as literals, so the table is scanned once for the fit.
     """
-    means = df.agg(F.struct(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns])).scalar()
-    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), means.getField(c)) for c in columns})
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns]).first()
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(means[c]).cast("double")) for c in columns})

@@ -94,8 +94,12 @@ def side_season_means(games: DataFrame, stats: list[str] = MEAN_STATS) -> DataFr
     return pair_by_role(prior, "game_id", "role", renamed)
 
 
-def matchup_features_from(box: DataFrame, lines: DataFrame) -> DataFrame:
-    """The matchup table from clean box scores and clean lines."""
+def matchup_features_from(box: DataFrame, lines: DataFrame, extra_cols: tuple[str, ...] = ()) -> DataFrame:
+    """The matchup table from clean box scores and clean lines.
+
+    ``extra_cols`` keeps further columns of the paired table, such as the
+    home margin ``h_spread`` used to count pushes.
+    """
     games = joined_sides(box, lines).withColumn("game_day", F.coalesce("line_date", "box_day"))
     games = _with_records(games).withColumns({
         "h_cover": R.cover_label("h_spread", "h_line_spread"),
@@ -103,7 +107,7 @@ def matchup_features_from(box: DataFrame, lines: DataFrame) -> DataFrame:
     })
     means = side_season_means(games.select("game_id", "game_day", "season",
                                            *[F.col(f"{s}{c}") for s in ("h_", "a_") for c in ["team_id", *MEAN_STATS]]))
-    return games.join(means, "game_id", "inner").select(*MATCHUP_COLUMNS)
+    return games.join(means, "game_id", "inner").select(*MATCHUP_COLUMNS, *extra_cols)
 
 
 def matchup_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,12 +141,12 @@ def add_market_columns(matchups: DataFrame) -> DataFrame:
                 "h_vegas_cover_prob": O.fair_prob_from_odds("h_odds_spread", "a_odds_spread"),
             })
             .withColumn("h_public_favorability", O.logit_gap("h_percent_bet_ml", "h_vegas_win_prob"))
-            .select(*MARKET_COLUMNS))
+            .select(*MARKET_COLUMNS, *[c for c in matchups.columns if c not in MARKET_COLUMNS]))
 
 
 def market_features_from(matchups: DataFrame) -> DataFrame:
     """Model-ready table: market columns added, rows with any NULL dropped."""
-    return add_market_columns(matchups).dropna(subset=MARKET_COLUMNS)
+    return add_market_columns(matchups).dropna(subset=MARKET_COLUMNS).select(*MARKET_COLUMNS)
 
 
 def market_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
