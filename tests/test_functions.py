@@ -127,3 +127,28 @@ def test_pairing_round_trip(spark):
     assert [(r.a_team, r.h_team) for r in by_id.collect()] == [(3, 7)]
     back = unpair(wide, ["game"], ["team", "pts"])
     assert sorted((r.game, r.team, r.role, r.pts) for r in back.collect()) == [(1, 3, "home", 100), (1, 7, "away", 90)]
+
+
+def test_no_leakage_and_partition_invariance(spark, sf0001):
+    from courtline.plans import ingest
+    from courtline.plans import matchups as M
+
+    box = ingest.box_scores_clean(spark, sf0001).cache()
+    dated = box.where(F.col("game_day").isNotNull()).orderBy("game_day", "game_id", "team_id")
+    target = dated.offset(dated.count() // 2).limit(1).collect()[0]
+    changed = box.withColumn("pts", F.when((F.col("game_id") == target.game_id) & (F.col("team_id") == target.team_id),
+                                           F.col("pts") + 50).otherwise(F.col("pts")))
+    before = {(r.game_id, r.team_id): r.prior_pts for r in M.prior_season_means_from(box).collect()}
+    after = {(r.game_id, r.team_id): (r.prior_pts, r.game_day) for r in M.prior_season_means_from(changed).collect()}
+    own = (target.game_id, target.team_id)
+    assert after[own][0] == before[own]
+    later_changed = False
+    for key, (value, day) in after.items():
+        if day is not None and day < target.game_day:
+            assert value == before[key]
+        if key[1] == target.team_id and day is not None and day > target.game_day and value != before[key]:
+            later_changed = True
+    assert later_changed
+    shuffled = {(r.game_id, r.team_id): r.prior_pts
+                for r in M.prior_season_means_from(box.repartition(17)).collect()}
+    assert shuffled == before
