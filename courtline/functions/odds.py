@@ -2,7 +2,7 @@
 
 American odds ``o`` quote a price: negative for the favourite (stake ``-o`` to
 win 100), positive for the underdog (stake 100 to win ``o``). Two conversion
-rules exist in the project and both are kept:
+rules are provided:
 
 * ``sign``: branch on the sign of ``o``; every price maps into (0, 1].
 * ``threshold``: branch at ``o >= 100``; quotes between 0 and 100, which an

@@ -16,7 +16,7 @@ from courtline.plans import form as FM
 from courtline.plans import ingest
 from courtline.plans import matchups as M
 
-#: Season label to split, as the project assigns them.
+#: Season label to split.
 SEASON_SPLITS = {
     "2012-2013": "train", "2013-2014": "train", "2014-2015": "train", "2015-2016": "train",
     "2016-2017": "validation",

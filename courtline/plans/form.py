@@ -1,6 +1,6 @@
 """Box-score form tables: regular-season games, same-side form, recent form and team history.
 
-These jobs follow the project's library path, where the two rows of a game
+In these jobs the two rows of a game
 are ordered by team id (the lower id is the ``a_`` side, the higher ``h_``),
 whatever the real venue. ``cover_model_input`` re-aligns the sides with the
 real venue from the betting lines before modelling.
