@@ -20,7 +20,7 @@ from courtline.tasks import ship_by_value
 ship_by_value(__name__)
 
 #: Pieces kept in memory by one Python worker; beyond it the memory starts afresh.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 400_000
 #: A word with the space before it, white space up to the last character before a word, or that character.
 PIECES = re.compile(r" ?\S+|\s+(?!\S)|\s")
 #: Characters that Python and the tokenizer class differently as white space.

@@ -43,6 +43,12 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Itera
             yield batch.slice(start, rows)
 
 
+def texts_of(column: pa.Array, rows: int = ROWS_AT_ONCE) -> Iterator[list[str | None]]:
+    """The texts of a long Arrow column, ``rows`` at a time."""
+    for start in range(0, len(column), rows):
+        yield column.slice(start, rows).to_pylist()
+
+
 class Shared:
     """An object that all tasks read, held by each Python worker between its tasks.
 
@@ -57,7 +63,7 @@ class Shared:
     def value(self):
         held = self.held.value
         if "value" not in held:
-            held["value"] = cloudpickle.loads(held["packed"])
+            held["value"] = cloudpickle.loads(held.pop("packed"))
         return held["value"]
 
 

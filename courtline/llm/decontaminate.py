@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.common import Shared, documents
+from courtline.llm.common import Shared, documents, texts_of
 from courtline.session import table_path
 from courtline.tasks import ship_by_value
 
@@ -106,7 +106,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_
 
     @F.arrow_udf(OVERLAP)
     def scan(texts: pa.Array) -> pa.Array:
-        found = [scanner.value.scan(text or "") for text in texts.to_pylist()]
+        found = [scanner.value.scan(text or "") for part in texts_of(texts) for text in part]
         kinds = {"n_words": pa.int64(), "n_hit": pa.int64(), "items": pa.list_(pa.string()), "spans": SPANS}
         return pa.StructArray.from_arrays([pa.array([row[i] for row in found], kind) for i, kind in enumerate(kinds.values())], list(kinds))
 

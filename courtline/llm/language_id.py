@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.common import Shared, documents, id_remainder
+from courtline.llm.common import Shared, documents, id_remainder, texts_of
 from courtline.tasks import ship_by_value
 
 ship_by_value(__name__)
@@ -167,7 +167,10 @@ def identify(spark: SparkSession, docs: DataFrame, network: ByteNetwork) -> Colu
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        names, scores = shared.value.predict(texts.to_pylist())
+        names, scores = [], []
+        for part in texts_of(texts):
+            for total, found in zip((names, scores), shared.value.predict(part)):
+                total += found
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     return predict(docs["text"].cast("string"))
