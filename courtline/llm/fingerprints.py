@@ -40,7 +40,7 @@ def text_vector(text: str) -> tuple[np.ndarray, np.ndarray]:
     # Zero bytes after each line keep its shingles apart from the next line's.
     data = np.frombuffer((b"\0" * SHINGLE).join(lines) + b"\0" * SHINGLE, np.uint8)
     shingles = np.ndarray(len(data) - SHINGLE + 1, "<u8", data, strides=(1,))
-    inside = data[SHINGLE - 1:] != 0
+    inside = (data[:1 - SHINGLE] != 0) & (data[SHINGLE - 1:] != 0)
     lengths = np.array([len(line) for line in lines])
     starts = np.cumsum(lengths + SHINGLE) - lengths - SHINGLE
     inside[starts[lengths < SHINGLE]] = True  # a short line is one shingle
@@ -103,7 +103,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     spark = docs.sparkSession
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = docs.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.25 / ranges)
-    cutter = Bucketizer(splits=[-np.inf, *sorted(set(edges)), np.inf], inputCol="as_double", outputCol="range")
+    cutter = Bucketizer(splits=[-np.inf, *sorted({0.0, *edges}), np.inf], inputCol="as_double", outputCol="range")
     cut = cutter.transform(docs.withColumn("as_double", F.col("doc_id").cast("double"))).drop("as_double")
     tops = sorted(tuple(row) for row in cut.groupBy("range").agg(F.max("doc_id")).collect())
     above = [(top, tops[(i + 1) % len(tops)][0]) for i, (_, top) in enumerate(tops)]
