@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["box_scores", "betting_lines", "teams", "model_predictions", "strategies",
-          "calendar_exclusions"]
+          "calendar_exclusions", "line_quotes"]
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:

@@ -1,33 +1,63 @@
-"""Daily merges: replaying a batch changes nothing, and a stopped run resumes after its last merged day."""
+"""Daily merges: exact after every day, unchanged by a replay, resumed after a stop; derived tables follow quarantined games."""
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import functions as F
 
 from courtline.functions.records import utc_day
 from courtline.plans import ingest
 from courtline.sources import feeds
 from courtline.streaming import box_scores as S
+from courtline.streaming import derived
 
 
 def _rows(df):
-    return sorted(map(tuple, df.collect()))
+    return sorted(map(str, df.collect()))
 
 
-def test_replay_and_resume(spark, sf0001, scratch):
+def test_each_day_equals_the_batch_ingest(spark, sf0001, scratch):
+    day = F.unix_date(utc_day("loaded_at"))
     raw = feeds.box_scores(spark, sf0001)
-    days = sorted(r[0] for r in raw.select(F.unix_date(utc_day("loaded_at"))).distinct().collect())
-    cut = days[len(days) // 2]
-    first = raw.where(F.unix_date(utc_day("loaded_at")) <= cut)
-    merged = S.merge_daily(spark, first, scratch, days_per_merge=40)
-    assert merged and max(merged) == cut
-    midway = _rows(S.clean_table(spark, scratch))
-    assert midway == _rows(ingest.clean_box_scores(first))
-
-    last_rows = first.where(F.unix_date(utc_day("loaded_at")).between(merged[-2] + 1 if len(merged) > 1 else days[0], cut))
-    S.merge_rows(spark, scratch, last_rows, merged[-1])
-    assert _rows(S.clean_table(spark, scratch)) == midway
-
-    resumed = S.merge_daily(spark, raw, scratch, days_per_merge=40)
-    assert min(resumed) > cut
+    last = raw.select(F.max(day)).first()[0]
+    raw = raw.where(day > last - 60).cache()
+    days = sorted(r[0] for r in raw.select(day).distinct().collect())[-4:]
+    raw = raw.where(day >= days[0])
+    for now in days[:3]:
+        loaded = raw.where(day <= now)
+        assert S.merge_daily(spark, loaded, scratch) == [now]
+        assert _rows(S.clean_table(spark, scratch)) == _rows(ingest.clean_box_scores(loaded))
+    S.merge_rows(spark, scratch, raw.where(day == days[2]), days[2])
+    assert _rows(S.clean_table(spark, scratch)) == _rows(ingest.clean_box_scores(loaded))
+    os.remove(f"{scratch}/log/batch={days[2]}/_SUCCESS")  # as if the last merge had been cut short
+    assert S.merge_daily(spark, raw, scratch) == days[2:]
     assert _rows(S.clean_table(spark, scratch)) == _rows(ingest.clean_box_scores(raw))
+    kept = S.clean_table(spark, scratch).count() + S.quarantine_table(spark, scratch).select("game_id", "team_id").distinct().count()
+    assert kept == raw.select("game_id", "team_id").distinct().count()
+
+
+def test_standings_follow_a_game_that_leaves_the_clean_table(spark, scratch):
+    """The games are made up for the test."""
+    def row(game, team, pts, hour, season="2015-2016"):
+        values = {"game_id": game, "team_id": team, "pts": pts, "season": season, "game_date": "2016-01-02",
+                  "source_file": f"season={season}/x.csv", "loaded_at": dt.datetime(2016, 1, 3, hour)}
+        return tuple(values.get(f.name) for f in feeds.BOX_SCORES_SCHEMA.fields)
+
+    batches = [[row(1, 10, 90, 1), row(1, 11, 80, 1), row(2, 12, 70, 1), row(2, 13, 60, 1), row(3, 14, 50, 1), row(3, 15, 40, 1)],
+               [row(1, 99, 5, 2)],  # a third team
+               [row(2, 12, 71, 1)],  # another score with the same time stamp
+               [row(3, 14, 50, 4, "2016-2017"), row(3, 15, 40, 4, "2016-2017")]]  # a corrected season
+    loaded = []
+    for number, batch in enumerate(batches):
+        loaded += batch
+        arrivals = spark.createDataFrame(batch, feeds.BOX_SCORES_SCHEMA)
+        S.merge_rows(spark, scratch, arrivals, number)
+        derived.refresh_standings(spark, scratch, arrivals, number)
+        derived.refresh_prior_means(spark, scratch, arrivals, number)
+        clean = ingest.clean_box_scores(spark.createDataFrame(loaded, feeds.BOX_SCORES_SCHEMA))
+        want = derived.standings_from(clean)
+        assert _rows(derived.current_standings(spark, scratch).select(*want.columns)) == _rows(want)
+        means = derived.M.prior_season_means_from(clean)
+        assert _rows(derived.current_prior_means(spark, scratch, means).select(*means.columns)) == _rows(means)
