@@ -1,9 +1,9 @@
-"""Token ids of whole texts from a tokenizer file, with a memory of pieces already seen.
+"""Token ids of whole texts from a tokenizer file, with a memory of words already seen.
 
-A byte-level BPE never merges across the pieces its split pattern makes: white space starts a new
-piece, and so does the punctuation after a word. Pieces recur far more often than texts, so each
-distinct piece is encoded once and a text's ids are joined from its pieces. The result equals
-encoding the whole text at once.
+A byte-level BPE never merges across a space that follows a visible character: its split pattern
+always starts a new piece there. Words recur far more often than texts, so each distinct word is
+encoded once and a text's ids are joined from its words. The result equals encoding the whole text
+at once.
 """
 
 from __future__ import annotations
@@ -19,12 +19,14 @@ from courtline.tasks import ship_by_value
 
 ship_by_value(__name__)
 
-#: Pieces kept in memory by one Python worker; beyond it the memory starts afresh.
-REMEMBERED_PIECES = 400_000
-#: A word with the space before it, white space up to the last character before a word, or that character.
-PIECES = re.compile(r" ?\S+|\s+(?!\S)|\s")
-#: Characters that Python and the tokenizer class differently as white space.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Words after which a Python worker's memory starts a new generation; the generation before stays at hand.
+REMEMBERED_WORDS = 400_000
+#: New words that are encoded as one text.
+WORDS_AT_ONCE = 2000
+#: A space at which a text may not be cut, because no visible character is beside it.
+NO_CUT = re.compile(r"\s (?:\s|$)")
+#: The spaces at which a text with such places may be cut.
+CUT = re.compile(r"(?<=\S) ")
 
 
 def default_tokenizer() -> str:
@@ -41,38 +43,49 @@ class TextEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer_json = tokenizer_json
         self.tokenizer = None
+        #: Ids of each word with the space before it.
         self.seen: dict[str, bytes] = {}
+        self.seen_before: dict[str, bytes] = {}
 
     def __getstate__(self) -> dict:
-        return {"tokenizer_json": self.tokenizer_json, "tokenizer": None, "seen": {}}
+        return {"tokenizer_json": self.tokenizer_json, "tokenizer": None, "seen": {}, "seen_before": {}}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         if self.tokenizer is None:
             from tokenizers import Tokenizer
 
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self.tokenizer = Tokenizer.from_str(self.tokenizer_json)
             self.tokenizer.encode_special_tokens = True
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+            names = self.tokenizer.get_vocab(with_added_tokens=True)
+            self.id_bytes = np.zeros(max(names.values()) + 1, np.int64)
+            self.id_bytes[list(names.values())] = [len(name) for name in names]
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words. Those that end in a visible character are encoded many at a time and told apart by their bytes."""
+        alone = [word for word in words if not word or word[-1].isspace()]
+        self.seen.update(zip(alone, (ids.tobytes() for ids in self._encode([" " + word for word in alone]))))
+        words = [word for word in words if word and not word[-1].isspace()]
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            some = words[start:start + WORDS_AT_ONCE]
+            ids = self._encode([" " + " ".join(some)])[0]
+            ends = np.cumsum([len(word.encode()) + 1 for word in some])
+            stops = 4 * (np.searchsorted(np.cumsum(self.id_bytes[ids]), ends) + 1)
+            packed, stops = ids.tobytes(), [0, *stops.tolist()]
+            self.seen.update((word, packed[a:b]) for word, a, b in zip(some, stops, stops[1:]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as bytes, four for each id."""
-        if len(self.seen) > REMEMBERED_PIECES:
-            self.seen = {}
-        pieces = [[] if SEPARATORS.search(text) else PIECES.findall(text) for text in texts]
-        new = set().union(*pieces).difference(self.seen)
-        words = {piece: piece.rstrip(".,") for piece in new}
-        words = {piece: word if word and word[-1].isalnum() else piece for piece, word in words.items()}
-        parts = {piece[len(word):] for piece, word in words.items()} | set(words.values())
-        parts = [part for part in parts if part and part not in self.seen]
-        self.seen.update(zip(parts, self._encode(parts)))
-        seen = self.seen
-        for piece, word in words.items():
-            if len(word) < len(piece):
-                seen[piece] = seen[word] + seen[piece[len(word):]]
-        return [b"".join([seen[piece] for piece in own]) if own or not text else self._encode([text])[0]
-                for own, text in zip(pieces, texts)]
+        if len(self.seen) > REMEMBERED_WORDS:
+            self.seen, self.seen_before = {}, self.seen
+        cut = [CUT.split(text) if NO_CUT.search(text) else text.split(" ") for text in texts]
+        first = self._encode([words.pop(0) for words in cut])
+        new = set().union(*cut).difference(self.seen)
+        known = new.intersection(self.seen_before)
+        self.seen.update((word, self.seen_before[word]) for word in known)
+        self._learn(list(new - known))
+        return [ids.tobytes() + b"".join(map(self.seen.__getitem__, words)) for ids, words in zip(first, cut)]
 
 
 def shared_encoder(spark: SparkSession, path: str | None = None) -> Shared:
