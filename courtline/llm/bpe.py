@@ -10,9 +10,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from courtline.llm.common import Shared
 from courtline.tasks import ship_by_value
@@ -23,6 +28,10 @@ ship_by_value(__name__)
 REMEMBERED_WORDS = 400_000
 #: New words that are encoded as one text.
 WORDS_AT_ONCE = 2000
+#: Marks that form a piece of their own after letters.
+MARKS = ".,;:!?"
+#: How byte-level vocabularies spell a space.
+SPACE = "\u0120"
 #: A space at which a text may not be cut, because no visible character is beside it.
 NO_CUT = re.compile(r"\s (?:\s|$)")
 #: The spaces at which a text with such places may be cut.
@@ -52,8 +61,6 @@ class TextEncoder:
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         if self.tokenizer is None:
-            from tokenizers import Tokenizer
-
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self.tokenizer = Tokenizer.from_str(self.tokenizer_json)
             self.tokenizer.encode_special_tokens = True
@@ -63,10 +70,22 @@ class TextEncoder:
         return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words. Those that end in a visible character are encoded many at a time and told apart by their bytes."""
+        """Encode new words: letters with marks after them as two pieces each, all others many at a time."""
+        letters = {word: word.rstrip(MARKS) for word in words}
+        letters = {word: plain for word, plain in letters.items() if plain.isalpha()}
+        new = [plain for plain in set(letters.values()) if plain not in self.seen]
+        if new:
+            self._encode([])
+            (spelled, _), = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(" " + " ".join(new))
+            split = self.tokenizer.model.tokenize
+            self.seen.update((plain, array("I", [token.id for token in split(SPACE + name)]).tobytes())
+                             for plain, name in zip(new, spelled.split(SPACE)[1:]))
+        marks = list({word[len(plain):] for word, plain in letters.items()})
+        marks = dict(zip(marks, (ids.tobytes() for ids in self._encode(marks))))
+        self.seen.update([(word, self.seen[plain] + marks[word[len(plain):]]) for word, plain in letters.items()])
         alone = [word for word in words if not word or word[-1].isspace()]
         self.seen.update(zip(alone, (ids.tobytes() for ids in self._encode([" " + word for word in alone]))))
-        words = [word for word in words if word and not word[-1].isspace()]
+        words = [word for word in words if word and word not in letters and not word[-1].isspace()]
         for start in range(0, len(words), WORDS_AT_ONCE):
             some = words[start:start + WORDS_AT_ONCE]
             ids = self._encode([" " + " ".join(some)])[0]
@@ -75,17 +94,28 @@ class TextEncoder:
             packed, stops = ids.tobytes(), [0, *stops.tolist()]
             self.seen.update((word, packed[a:b]) for word, a, b in zip(some, stops, stops[1:]))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as bytes, four for each id."""
+    def _join(self, cut: pa.ListArray) -> list[bytes]:
+        """Ids of texts that are cut into words: each distinct word is looked up once, and Arrow lines up the rest."""
         if len(self.seen) > REMEMBERED_WORDS:
             self.seen, self.seen_before = {}, self.seen
-        cut = [CUT.split(text) if NO_CUT.search(text) else text.split(" ") for text in texts]
-        first = self._encode([words.pop(0) for words in cut])
-        new = set().union(*cut).difference(self.seen)
-        known = new.intersection(self.seen_before)
-        self.seen.update((word, self.seen_before[word]) for word in known)
-        self._learn(list(new - known))
-        return [ids.tobytes() + b"".join(map(self.seen.__getitem__, words)) for ids, words in zip(first, cut)]
+        coded, starts = cut.flatten().dictionary_encode(), cut.offsets.to_numpy()
+        words = coded.dictionary.to_pylist()
+        new = [word for word in words if word not in self.seen]
+        self.seen.update((word, self.seen_before[word]) for word in new if word in self.seen_before)
+        self._learn([word for word in new if word not in self.seen_before])
+        ids = pa.array(map(self.seen.__getitem__, words), pa.large_binary()).take(coded.indices)
+        places, packed = np.frombuffer(ids.buffers()[1], np.int64), memoryview(ids.buffers()[2] or b"")
+        first = self._encode([words[i] for i in coded.indices.take(pa.array(starts[:-1])).to_pylist()])
+        return [own.tobytes() + packed[a:b] for own, a, b in zip(first, places[starts[:-1] + 1].tolist(), places[starts[1:]].tolist())]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as bytes, four for each id."""
+        odd = [NO_CUT.search(text) is not None for text in texts]
+        plain = pa.array([text for text, is_odd in zip(texts, odd) if not is_odd], pa.large_string())
+        plain = iter(self._join(pc.split_pattern(plain, " ")) if len(plain) else [])
+        others = [CUT.split(text) for text, is_odd in zip(texts, odd) if is_odd]
+        others = iter(self._join(pa.array(others, pa.list_(pa.large_string()))) if others else [])
+        return [next(others if is_odd else plain) for is_odd in odd]
 
 
 def shared_encoder(spark: SparkSession, path: str | None = None) -> Shared:

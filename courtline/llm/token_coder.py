@@ -37,7 +37,7 @@ ship_by_value(__name__)
 
 MAGIC = b"CMR1"
 #: Ids in a block. Contexts start afresh with each block.
-BLOCK_IDS = 4096
+BLOCK_IDS = 1024
 #: Ids in a segment, the unit of memory in a task.
 SEGMENT_IDS = 8_000_000
 #: Id appended to every document.
