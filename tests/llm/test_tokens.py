@@ -74,3 +74,16 @@ def test_packing_cuts_one_stream_without_gaps(spark, odd_docs, no_docs):
     assert packing.pack(spark, no_docs).count() == 0
 
 
+
+
+def test_encoder_equals_whole_text_encoding(monkeypatch):
+    """Made-up texts of letters, marks and every sort of white space, with a memory that starts new generations often."""
+    tokenizer = Tokenizer.from_file(bpe.default_tokenizer())
+    tokenizer.encode_special_tokens = True
+    encoder, draw = bpe.TextEncoder(tokenizer.to_str()), random.Random(1)
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 50)
+    signs = [" "] * 8 + [*"ab.,'s1\n\n\t\r\x1c\x1f\x85\xa0　​é日😀_-́\x00", "<|endoftext|>", "'ll", " the"]
+    for _ in range(40):
+        texts = ["".join(draw.choices(signs, k=draw.randint(0, 14))) for _ in range(100)]
+        whole = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+        assert encoder.encode(texts) == whole
