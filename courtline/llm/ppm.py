@@ -5,11 +5,12 @@ never seen there, an escape is coded and the next shorter context decides, witho
 longer one had ruled out (symbol exclusion). A document's score is the log10 probability of its bytes
 and its end.
 
-A string is a node of the trie if at least one in ``NODES`` of the training bytes end it. So each depth has
-at most ``NODES`` nodes however large the corpus, while all counts cover the whole of it.
+The trie holds every string of the training texts, so it grows with them and is never in one place. A byte's
+probability depends only on the string of bytes that ends at it. Each distinct string is therefore scored once,
+in the part of the trie that holds its contexts, and the texts look their strings up.
 
-The baseline gives each word its smoothed share of the training words. Words of at least one in
-``FREQUENT`` of all tokens, at most that many, are looked up in memory; all others in a join.
+The baseline gives each word its smoothed share of the training words. Frequent strings and words are looked
+up in memory; all others in a join.
 """
 
 from __future__ import annotations
@@ -27,8 +28,13 @@ from courtline.tasks import ship_by_value
 
 ship_by_value(__name__)
 
-#: Longest context in bytes, and the bound on trie nodes of each depth.
-ORDER, NODES = 5, 1 << 18
+#: Longest context in bytes.
+ORDER = 5
+#: Bytes of the strings that every part of the trie holds. There are few of them, as an alphabet has few letters.
+SHORT = 3
+#: Distinct strings in one part of the trie.
+PART_STRINGS = 1 << 17
+#: Most strings, and most words, that are looked up in memory.
 FREQUENT = 1 << 20
 #: Distinct strings and words that a counting task holds before it hands them on.
 HELD_COUNTS = 4_000_000
@@ -55,38 +61,51 @@ def read(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return strings, owner, words, np.searchsorted(np.cumsum(sizes + ORDER), starts - ORDER, side="right")
 
 
-def count_training(docs: DataFrame) -> DataFrame:
-    """``kind`` (0: byte string, 1: word), ``key`` and ``n`` over all texts; the end of a text is the word 0."""
+def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, each with the sum of its counts."""
+    if not len(keys):
+        return keys, counts
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(counts, first)
+
+
+def count_keys(docs: DataFrame) -> DataFrame:
+    """``kind`` (0: byte string, 1: word), ``key``, ``n`` in training texts and ``uses`` in all texts.
+
+    ``docs`` has ``text`` and ``held_out``. Words are counted in training texts only; the end of a text is the word 0.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]
+        held: list[list[tuple[np.ndarray, np.ndarray]]] = [[], [], []]  # strings and words of training texts, strings of the others
 
-        def merge(kind: int) -> tuple[np.ndarray, np.ndarray]:
-            keys, counts = (np.concatenate(x) for x in zip(*held[kind]))
-            order = np.argsort(keys)
-            keys, counts = keys[order], counts[order]
-            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            return keys[first], np.add.reduceat(counts, first)
+        def merge(pool: int) -> tuple[np.ndarray, np.ndarray]:
+            return add_up(*(np.concatenate(x) for x in zip(*held[pool])))
 
         def rows() -> Iterator[pa.RecordBatch]:
-            for kind in range(2):
-                if held[kind]:
-                    keys, counts = merge(kind)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(counts)], ["kind", "key", "n"])
-                    held[kind] = []
+            for pool in range(3):
+                if held[pool]:
+                    keys, counts = merge(pool)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), pool % 2, np.int32)), pa.array(keys.view(np.int64)),
+                                                      pa.array(counts * (pool < 2)), pa.array(counts)], ["kind", "key", "n", "uses"])
+                    held[pool] = []
 
         for batch in slices(batches):
-            strings, _, words, _ = read(batch.column("text").to_pylist())
-            for kind, keys in enumerate((strings, np.concatenate([words, np.zeros(batch.num_rows, np.uint64)]))):
-                held[kind].append(np.unique(keys, return_counts=True))
-                if sum(len(x) for x, _ in held[kind]) > HELD_COUNTS:
-                    held[kind] = [merge(kind)]
-            if sum(len(x) for kind in held for x, _ in kind) > HELD_COUNTS:
+            strings, owner, words, word_owner = read(batch.column("text").to_pylist())
+            learned = np.array(batch.column("learned").to_pylist(), bool)
+            known = learned[owner]
+            for pool, keys in enumerate((strings[known], np.concatenate([words[learned[word_owner]], np.zeros(learned.sum(), np.uint64)]), strings[~known])):
+                held[pool].append(np.unique(keys, return_counts=True))
+                if sum(len(x) for x, _ in held[pool]) > HELD_COUNTS:
+                    held[pool] = [merge(pool)]
+            if sum(len(x) for pool in held for x, _ in pool) > HELD_COUNTS:
                 yield from rows()
         yield from rows()
 
-    texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return texts.mapInArrow(count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(~F.col("held_out"), F.lit(False)).alias("learned"))
+    counted = texts.mapInArrow(count, "kind int, key long, n long, uses long")
+    return counted.groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
 
 class Table:
@@ -122,29 +141,33 @@ class Table:
 
 
 class Trie:
-    """The context trie with its escape estimates, ready to score."""
+    """A part of the context trie with its escape estimates, ready to score."""
 
-    def __init__(self, nodes: list[tuple[np.ndarray, np.ndarray]], contexts: list[tuple[np.ndarray, np.ndarray]]):
-        """``nodes[k]``: strings of a context of ``k`` bytes and a symbol, with counts; ``contexts[k]``: those contexts with all symbols' counts."""
+    def __init__(self, strings: tuple[np.ndarray, np.ndarray], short: tuple[np.ndarray, np.ndarray]):
+        """``strings``: all training strings that share their contexts of ``SHORT`` bytes, with counts; ``short``: all strings of ``SHORT`` bytes."""
+        nodes = []
+        for k in range(ORDER + 1):
+            keys, counts = short if k < SHORT else strings
+            nodes.append(add_up(keys & np.uint64((1 << 8 * (k + 1)) - 1), counts))
+        contexts = [add_up(keys >> np.uint64(8), counts) for keys, counts in nodes]
         self.nodes, self.contexts = [Table(keys) for keys, _ in nodes], [Table(keys) for keys, _ in contexts]
         self.counts = [np.log10(counts) for _, counts in nodes]
         self.total, self.escape, self.rest, self.next_escape = [], [], [], []
         shapes = []
-        for k, ((strings, counts), (keys, totals)) in enumerate(zip(nodes, contexts)):
+        for k, ((strings, _), (keys, totals)) in enumerate(zip(nodes, contexts)):
             home = self.contexts[k].find(strings >> np.uint64(8))
             distinct = np.bincount(home, minlength=len(keys))
-            pruned = totals - np.bincount(home, counts, minlength=len(keys))
-            shapes.append((totals, distinct, pruned))
+            shapes.append((totals, distinct))
             self.total.append(np.log10(totals + distinct))
-            self.escape.append(_log_share(pruned + distinct, totals + distinct))
+            self.escape.append(_log_share(distinct, totals + distinct))
             if k:
                 shorter = nodes[k - 1][1][self.nodes[k - 1].find(strings & np.uint64((1 << 8 * k) - 1))]
                 up = self.contexts[k - 1].find(keys & np.uint64((1 << 8 * (k - 1)) - 1))
-                below, fewer, unseen = (x[up] for x in shapes[k - 1])
+                below, fewer = (x[up] for x in shapes[k - 1])
                 left = below - np.bincount(home, shorter, minlength=len(keys)) + fewer - distinct
                 self.rest.append(np.log10(np.maximum(left, 1)))
-                self.next_escape.append(_log_share(unseen + fewer - distinct, left))
-        self.uniform = -np.log10(max(1, 256 - (len(nodes[0][0]) if nodes else 0)))
+                self.next_escape.append(_log_share(fewer - distinct, left))
+        self.uniform = -np.log10(max(1, 256 - len(nodes[0][0])))
 
     def score(self, strings: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte of each string after the bytes before it."""
@@ -178,20 +201,51 @@ def _log_share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return np.where((whole > 0) & (part > 0), np.log10(np.maximum(part, 1) / np.maximum(whole, 1)), 0.0)
 
 
-def build_trie(counts: DataFrame) -> Trie:
-    """The trie of all byte strings that at least one in ``NODES`` training bytes end."""
-    strings = counts.where("kind = 0")
-    least = (strings.agg(F.sum("n")).first()[0] or 0) / NODES
-    levels = []
-    for skip in (0, 1):  # whole strings, then their contexts
-        for k in range(ORDER + 1):
-            key = F.shiftright("key", 8 * skip).bitwiseAND(F.lit((1 << 8 * (k + 1 - skip)) - 1))
-            table = strings.groupBy(key.alias("key")).agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
-            levels.append((table["key"].to_numpy().astype(np.uint64), table["n"].to_numpy().astype(np.int64)))
-    return Trie(levels[:ORDER + 1], levels[ORDER + 1:])
+def score_strings(counts: DataFrame) -> DataFrame:
+    """``key``, ``uses`` and ``value``, the log10 probability of the last byte, of every string in ``counts``."""
+    spark = counts.sparkSession
+    strings = counts.where("kind = 0").select("key", "n", "uses")
+    ends = strings.where("n > 0").groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * SHORT) - 1)).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    short = Shared(spark, (ends["key"].to_numpy().astype(np.uint64), ends["n"].to_numpy().astype(np.int64)))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[column.to_numpy() for column in batch.columns] for batch in batches]
+        if held:
+            keys, n, uses = (np.concatenate(x) for x in zip(*held))
+            trie = Trie((keys[n > 0].astype(np.uint64), n[n > 0]), short.value)
+            for at in range(0, len(keys), PART_STRINGS):
+                part = slice(at, at + PART_STRINGS)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[part]), pa.array(uses[part]), pa.array(trie.score(keys[part].astype(np.uint64)))], ["key", "uses", "value"])
+
+    context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHORT) - 1))
+    return strings.repartition(1 + strings.count() // PART_STRINGS, context).mapInArrow(score, "key long, uses long, value double")
+
+
+def most_used(table: DataFrame, most: int) -> DataFrame:
+    """The rows of the largest ``uses``, at most ``most``; rows of about the same ``uses`` are in or out together."""
+    size = F.floor(F.log2("uses") * 8)
+    least = None
+    for row in sorted(table.groupBy(size.alias("size")).count().collect(), reverse=True):
+        most -= row["count"]
+        if most < 0:
+            break
+        least = row["size"]
+    return table.where(size >= least if least is not None else F.lit(False))
+
+
+def in_memory(spark: SparkSession, table: DataFrame) -> Shared:
+    """``key`` and ``value`` of a table as a hash table and an array that all tasks read."""
+    rows = table.select("key", "value").toArrow()
+    return Shared(spark, (Table(rows["key"].to_numpy().astype(np.int64).view(np.uint64)), rows["value"].to_numpy().astype(np.float64)))
+
+
+def listed(keys: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:
+    """The keys of each of ``n`` texts as a list; ``owner`` names each key's text."""
+    order = np.argsort(owner, kind="stable")
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[order], np.arange(n + 1)).astype(np.int32)), pa.array(keys[order].view(np.int64)))
 
 
-SCORES_DDL = "row_id long, doc_id long, held_out boolean, n_tokens long, known long, logs double, score double, rare array<long>"
+SCORES_DDL = "row_id long, doc_id long, held_out boolean, n_tokens long, known long, logs double, score double, rare_words array<long>, rare_strings array<long>"
 
 
 def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
@@ -204,37 +258,37 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col(held_out).alias("held_out"))
-    counts = materialize(spark, count_training(rows.where("NOT held_out")), "training_counts")
-    words = counts.where("kind = 1").select("key", "n")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = words.where(F.col("n") * FREQUENT >= tokens).toArrow()
-    trie = Shared(spark, build_trie(counts))
-    frequent = Shared(spark, (Table(often["key"].to_numpy().astype(np.int64).view(np.uint64)), np.log10(often["n"].to_numpy() + 1.0)))
+    counts = materialize(spark, count_keys(rows), "training_counts")
+    words = counts.where("kind = 1").select("key", "uses", F.log10(F.col("n") + 1.0).alias("value"))
+    tokens, distinct = counts.where("kind = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    strings = materialize(spark, score_strings(counts), "string_scores")
+    frequent_words, frequent_strings = (in_memory(spark, most_used(table, FREQUENT)) for table in (words, strings))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, logs = frequent.value
         for batch in slices(batches):
             n = batch.num_rows
             strings, owner, words, word_owner = read(batch.column("text").to_pylist())
             words, word_owner = np.concatenate([words, np.zeros(n, np.uint64)]), np.concatenate([word_owner, np.arange(n)])
-            found = table.find(words)
-            seen = found >= 0
-            rare = np.flatnonzero(~seen)
-            rare = rare[np.argsort(word_owner[rare], kind="stable")]
-            offsets = np.searchsorted(word_owner[rare], np.arange(n + 1)).astype(np.int32)
-            sums = np.bincount(word_owner[seen], logs[found[seen]], minlength=n) if len(logs) else np.zeros(n)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("row_id"), batch.column("doc_id"), batch.column("held_out"), pa.array(np.bincount(word_owner, minlength=n)),
-                pa.array(np.bincount(word_owner[seen], minlength=n)), pa.array(sums, pa.float64()),
-                pa.array(np.bincount(owner, trie.value.score(strings), minlength=n), pa.float64()),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(words[rare].view(np.int64)))], [x.split()[0] for x in SCORES_DDL.split(", ")])
+            sums, known, rare = [], [], []
+            for (table, values), keys, owners in ((frequent_words.value, words, word_owner), (frequent_strings.value, strings, owner)):
+                found = table.find(keys)
+                seen = found >= 0
+                sums.append(pa.array(np.bincount(owners[seen], values[found[seen]], minlength=n), pa.float64()))
+                known.append(pa.array(np.bincount(owners[seen], minlength=n)))
+                rare.append(listed(keys[~seen], owners[~seen], n))
+            yield pa.RecordBatch.from_arrays([batch.column("row_id"), batch.column("doc_id"), batch.column("held_out"), pa.array(np.bincount(word_owner, minlength=n)),
+                                              known[0], *sums, *rare], [x.split()[0] for x in SCORES_DDL.split(", ")])
 
     numbered = rows.withColumn("row_id", F.monotonically_increasing_id()).select("row_id", "doc_id", "held_out", "text")
     scored = materialize(spark, numbered.mapInArrow(score, SCORES_DDL), "text_scores")
-    rare = scored.select("row_id", F.explode("rare").alias("key")).join(words, "key").groupBy("row_id").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs"))
+    rare = scored.select("row_id", F.lit(1).alias("kind"), F.explode("rare_words").alias("key")).union(scored.select("row_id", F.lit(0), F.explode("rare_strings")))
+    values = words.select(F.lit(1).alias("kind"), "key", "value").union(strings.select(F.lit(0), "key", "value"))
+    of = lambda kind: F.when(F.col("kind") == kind, F.col("value"))
+    rare = rare.join(values, ["kind", "key"]).groupBy("row_id").agg(F.count(of(1)).alias("more"), F.sum(of(1)).alias("more_logs"), F.sum(of(0)).alias("more_score"))
     return scored.join(rare, "row_id", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"), "score")
+        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

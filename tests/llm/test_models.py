@@ -38,7 +38,9 @@ def test_scores_are_probabilities_and_word_counts_are_exact(spark, odd_docs, no_
         base = sum(math.log10((seen.get(t, 0) + 1) / (total + len(seen) + 1)) for t in own)
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(t in seen for t in own), total)
         assert abs(row.base_score - base) < 1e-9 * abs(base) + 1e-12 and row.score <= 0
-    trie = ppm.build_trie(ppm.count_training(docs))
+    counts = ppm.count_keys(docs.withColumn("held_out", F.lit(False))).where("kind = 0").toArrow()
+    keys, n = counts["key"].to_numpy().astype(np.uint64), counts["n"].to_numpy()
+    trie = ppm.Trie((keys, n), ppm.add_up(keys & np.uint64((1 << 8 * ppm.SHORT) - 1), n))
     strings, *_ = ppm.read([rows[1][1], "never seen: é☃ 77"])
     for string in strings[::7]:
         following = (int(string) >> 8 << 8) + np.arange(256)
@@ -47,6 +49,20 @@ def test_scores_are_probabilities_and_word_counts_are_exact(spark, odd_docs, no_
     assert ppm.score_texts(no_docs.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_a_context_seen_once_counts_in_a_large_corpus(spark, monkeypatch):
+    rng = random.Random(14)
+    filler = " ".join(words(rng, 50))
+    once = "".join(rng.choices("0123456789", k=400))  # made-up digits, in one training text only
+    rows = [(i, filler * 10, False) for i in range(400)] + [(1000, once, False), (1001, once, True), (1002, once[::-1], True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    found = {row.doc_id: row.score for row in ppm.score_texts(docs).collect()}
+    assert found[1001] == found[1000] > -0.4 * len(once) > found[1002]
+    monkeypatch.setattr(ppm, "FREQUENT", 100)
+    monkeypatch.setattr(ppm, "PART_STRINGS", 200)
+    joined = {row.doc_id: row.score for row in ppm.score_texts(docs).collect()}
+    assert joined.keys() == found.keys() and all(abs(joined[i] - found[i]) < 1e-6 for i in found)
+
+
 def test_kth_largest_is_exact(spark):
     rng = random.Random(2)
     values = [rng.choice([rng.gauss(0, 1), 0.5, -1e6]) for _ in range(500)]
