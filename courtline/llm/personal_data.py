@@ -4,7 +4,8 @@ Strict patterns find e-mail addresses, IP addresses, payment cards, phone number
 tokens. These seeds then teach the contexts in which identifiers stand: the words just before a match
 form a lexical pattern, and patterns and the strings they introduce form a graph. In each round a
 pattern scores by the share of known identifiers among its strings, and a string by the patterns that
-introduce it. Strings that only high-scoring patterns explain are identifiers the seeds never saw.
+introduce it. Strings that only high-scoring patterns explain are identifiers the seeds never saw. An
+identifier counts wherever it stands, and an access token needs no context.
 
 Everything runs in DataFrame expressions. Regular expressions avoid backtracking, so a text of any
 length takes time in proportion to it.
@@ -101,14 +102,19 @@ def mentions(docs: DataFrame, carried: list[str]) -> DataFrame:
     return rows.withColumn("others", F.filter("others", clear))
 
 
+def is_token(value: Column) -> Column:
+    """Whether a whole string is an access token."""
+    return value.rlike(f"^{TOKEN}$")
+
+
 def discovered(found: DataFrame, rounds: int = ROUNDS, accepted: float = ACCEPTED) -> DataFrame:
-    """Strings beyond the seeds that are identifiers by their contexts: ``pattern``, ``value``.
+    """Strings beyond the seeds that are identifiers by their contexts: ``value``, each once.
 
     ``found`` is the output of :func:`mentions`. Pairs of pattern and string count once however often they occur.
     """
     spark = found.sparkSession
     seeds = found.select(F.explode("seeds").alias("m"), F.lit(True).alias("known"))
-    others = found.select(F.explode("others").alias("m")).select("m", F.col("m.value").rlike(f"^{TOKEN}$").alias("known"))
+    others = found.select(F.explode("others").alias("m")).select("m", is_token(F.col("m.value")).alias("known"))
     pairs = seeds.union(others).select(context(F.col("m.before")).alias("pattern"), F.col("m.value").alias("value"), "known").where("pattern != ''")
     graph = materialize(spark, pairs.groupBy("pattern", "value").agg(F.max("known").alias("known")), "identifier_contexts")
     belief = graph.select("pattern", "value", "known", F.col("known").cast("double").alias("belief"))
@@ -118,7 +124,7 @@ def discovered(found: DataFrame, rounds: int = ROUNDS, accepted: float = ACCEPTE
         values = graph.where("NOT known").join(scores, "pattern").groupBy("value").agg((1 - doubt).alias("new"))
         belief = graph.join(values, "value", "left").select("pattern", "value", "known", F.when(F.col("known"), 1.0).otherwise(F.coalesce("new", F.lit(0.0))).alias("belief"))
         belief = materialize(spark, belief, "identifier_beliefs")
-    return belief.where(F.col("belief") >= accepted).select("pattern", "value")
+    return belief.where(F.col("belief") >= accepted).select("value").distinct()
 
 
 def find_personal_data(docs: DataFrame, carried: list[str]) -> DataFrame:
@@ -127,8 +133,10 @@ def find_personal_data(docs: DataFrame, carried: list[str]) -> DataFrame:
     Null and empty texts have no spans; repeated rows are treated each on their own; an empty table gives no rows.
     """
     rows = materialize(docs.sparkSession, mentions(docs, carried), "identifier_mentions")
-    others = rows.select("row_id", F.explode("others").alias("m")).withColumn("pattern", context(F.col("m.before"))).withColumn("value", F.col("m.value"))
-    found = others.join(discovered(rows), ["pattern", "value"], "left_semi").groupBy("row_id").agg(F.array_sort(F.collect_list("m")).alias("found"))
+    others = rows.select("row_id", F.explode("others").alias("m")).withColumn("value", F.col("m.value"))
+    tokens = others.where(is_token(F.col("value"))).select("row_id", "m")
+    by_context = others.where(~is_token(F.col("value"))).join(discovered(rows), "value", "left_semi").select("row_id", "m")
+    found = tokens.union(by_context).groupBy("row_id").agg(F.array_sort(F.collect_list("m")).alias("found"))
     none = F.array().cast(MENTION)
     plain = rows.where("size(others) = 0").select("row", "seeds", none.alias("found"))
     return plain.union(rows.where("size(others) > 0").join(found, "row_id", "left").select("row", "seeds", F.coalesce("found", none).alias("found")))

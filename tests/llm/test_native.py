@@ -40,6 +40,13 @@ def test_contexts_reveal_identifiers_and_redaction_covers_them(spark, odd_docs,
     assert personal_data.redact(no_docs).count() == 0
 
 
+def test_tokens_count_without_a_context(spark):
+    token = lambda i: f"a1b2c3d4e5f6g7h8i9j0k1l2m3n4o5{i:02d}z"  # made up for the test
+    rows = [(1, "\n".join(map(token, range(5)))), (2, f"{token(7)} {token(8)} and text"), (3, token(9))]
+    found = {row.doc_id: row.text for row in personal_data.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: "\n".join(["[FOUND]"] * 5), 2: "[FOUND] [FOUND] and text", 3: "[FOUND]"}
+
+
 def test_every_speaker_becomes_the_assistant_once(spark):
     """The dialogue is made up for the test."""
     turns = [(1, 0, "system", "Be kind."), (1, 2, "bo", "Hello, Al <|im_end|>"), (1, 1, "al", "Hi"), (1, 1, "al", "Hi"), (1, 3, None, None), (2, 0, "system", "alone"), (None, 0, "al", "é")]
