@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtline.operators.history import running_before
 from courtline.plans import ingest
+from courtline.plans.storage import materialize
 from courtline.session import table_path
 
 
@@ -51,9 +52,9 @@ def line_history_from(quotes: DataFrame) -> DataFrame:
                         F.lead("quoted_at").over(order).alias("valid_to"), (F.col("line") - F.col("before")).alias("moved"))
 
 
-def line_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History of every game's market lines."""
-    return line_history_from(spark.read.parquet(table_path(data_dir, "line_quotes")))
+def line_history(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the history of every game's market lines (to ``out_path``, default: shared folder) and return it."""
+    return materialize(spark, line_history_from(spark.read.parquet(table_path(data_dir, "line_quotes"))), "line_history", out_path)
 
 
 # --- reference SQL (DuckDB), used by the tests --------------------------------

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from courtline.plans import evaluation, form, ingest, matchups
+from courtline.plans import evaluation, form, ingest, matchups, schedule
 
 
 def _plan(df) -> str:
@@ -38,3 +38,8 @@ def test_feature_plans(spark, sf0001, name):
     for args in windows:
         assert ", [], [" not in args and not args.rstrip().endswith(", []"), args
 
+
+def test_line_history_is_written(spark, sf0001, scratch):
+    returned = schedule.line_history(spark, sf0001, f"{scratch}/history")
+    written = spark.read.parquet(f"{scratch}/history")
+    assert written.count() == returned.count() > 0 and written.columns == returned.columns
