@@ -27,7 +27,7 @@ BUCKETS = 1 << 16
 SMOOTHING = 0.2
 #: Target documents that the target model learns from, however many are labelled.
 TARGET_SAMPLE = 50_000
-#: Share of all documents that is sampled.
+#: Share of all documents that is sampled where the caller names none.
 SAMPLED_SHARE = 0.75
 
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -113,8 +113,12 @@ def importance_sample(docs: DataFrame, target_ids: list[int], share: float = SAM
 
 
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sample three quarters of the documents so that they resemble those labelled good and not toxic."""
-    labels = spark.read.parquet(table_path(data_dir, "labels")).where("quality = 1 AND toxic = 0").select("doc_id")
-    share = TARGET_SAMPLE / max(1, labels.count())
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).limit(2 * TARGET_SAMPLE)
-    return importance_sample(documents(spark, data_dir), [row.doc_id for row in chosen.collect()])
+    """Sample documents so that they resemble those labelled good and not toxic.
+
+    As large a share of all documents is sampled as these have among the labelled ones; without labels, none.
+    """
+    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.expr("quality = 1 AND toxic = 0").alias("wanted")).where("wanted IS NOT NULL")
+    labelled, wanted = labels.agg(F.count("*"), F.count_if("wanted")).first()
+    share = TARGET_SAMPLE / max(1, wanted)
+    chosen = labels.where("wanted").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).limit(2 * TARGET_SAMPLE)
+    return importance_sample(documents(spark, data_dir), [row.doc_id for row in chosen.collect()], wanted / max(1, labelled))

@@ -82,3 +82,13 @@ def test_resampling_prefers_text_like_the_target(spark, odd_docs, no_docs):
     assert len(found) == 400 and len(chosen) == 200 and np.mean([i % 2 for i in chosen]) > 0.98
     assert resampling.importance_sample(odd_docs, []).count() == odd_docs.count()
     assert resampling.importance_sample(no_docs, [1]).count() == 0
+
+
+def test_sample_size_follows_the_labels(spark, tmp_path):
+    rng = random.Random(13)
+    good, bad = words(rng, 200), words(rng, 200, "xyzqw")
+    rows = [(i, " ".join(rng.choices(good if i % 4 == 0 else bad, k=50))) for i in range(200)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i % 4 == 0), 0) for i in range(100)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    chosen = [row.doc_id for row in resampling.resampled_documents(spark, str(tmp_path)).collect() if row.selected]
+    assert len(chosen) == 50 and all(i % 4 == 0 for i in chosen)
