@@ -56,6 +56,14 @@ def test_near_copies_share_a_class_and_others_stay_apart(spark, odd_docs, no_doc
     assert order_minhash.near_duplicates(no_docs).count() == 0
 
 
+def test_short_texts_with_one_word_more_share_a_sample():
+    rng = random.Random(15)
+    for _ in range(2000):
+        text = words(rng, 9)
+        one, other = order_minhash.shingles([" ".join(text[:8]), " ".join(text)])
+        assert order_minhash.similar(one, other) and set(order_minhash.sketch(one)) & set(order_minhash.sketch(other))
+
+
 def test_benchmark_windows_match_a_plain_search(spark, odd_docs):
     rng = random.Random(5)
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
