@@ -269,7 +269,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     distinct = drawn.where("band > 0").join(copies.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id", "band"])
     met = Window.partitionBy("bucket")
     places = distinct.select("doc_id", "band", F.explode("sections").alias("bucket")).repartition("bucket")
-    shared = materialize(spark, places.withColumn("members", F.count("*").over(met)).where("members > 1"), "shared_sections")
+    # Near copies agree in many sections. Those in which the very same texts met count once, as one bucket.
+    grouped = places.select("doc_id", "band", F.count("*").over(met).alias("members"), F.bit_xor(F.xxhash64("doc_id")).over(met).alias("bucket"))
+    shared = materialize(spark, grouped.where("members > 1").distinct(), "shared_sections")
     # Sketches go only to texts that met others; block by block where very many met.
     near = shared.groupBy("doc_id").agg(F.sum("members").alias("near"))
     texts = materialize(spark, whole_texts(docs).join(near, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "met_texts")
