@@ -32,6 +32,8 @@ from courtline.tasks import ship_by_value
 ship_by_value(__name__)
 
 SHINGLE_WORDS = 4
+#: Sections are joined on so many bits of their hashes; texts that meet by chance are told apart later.
+KEY_BITS = 48
 #: Shingles in common, in percent of those in either set.
 SIMILARITY = 85
 #: Sizes of each band are below this many times its smallest size.
@@ -104,7 +106,7 @@ def sections(found: np.ndarray, low: int, high: int) -> np.ndarray:
     keys = mix(np.bitwise_xor.reduceat(found[order], starts) + mix(used + np.uint64(low << 32)))
     if count - len(used) >= count - difference(len(found) + min(largest_partner(len(found)), high)):
         keys = np.concatenate([keys, mix(mix(np.setdiff1d(np.arange(count, dtype=np.uint64), used) + np.uint64(low << 32)))])
-    return keys
+    return keys >> np.uint64(64 - KEY_BITS)
 
 
 def bits(found: np.ndarray, high: int) -> bytes:
