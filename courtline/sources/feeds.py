@@ -71,6 +71,8 @@ STRATEGIES_SCHEMA = _schema(
 
 CALENDAR_EXCLUSIONS_SCHEMA = _schema(("excl_date", _DATE), ("season", _S), ("kind", _S))
 
+LINE_QUOTES_SCHEMA = _schema(("game_id", _L), ("quoted_at", _TS), ("h_line_spread", _D), ("line_ou", _D))
+
 SCHEMAS: dict[str, T.StructType] = {
     "box_scores": BOX_SCORES_SCHEMA,
     "betting_lines": BETTING_LINES_SCHEMA,
@@ -78,6 +80,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "model_predictions": MODEL_PREDICTIONS_SCHEMA,
     "strategies": STRATEGIES_SCHEMA,
     "calendar_exclusions": CALENDAR_EXCLUSIONS_SCHEMA,
+    "line_quotes": LINE_QUOTES_SCHEMA,
 }
 
 
@@ -109,3 +112,7 @@ def calendar_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "teams")
+
+
+def line_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "line_quotes")
