@@ -7,9 +7,12 @@ transformation the model was trained with.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.plans import form as FM
@@ -112,11 +115,27 @@ class Scaler:
         return cls(columns, {c: row[f"{c}_mean"] for c in columns}, {c: row[f"{c}_sd"] for c in columns})
 
 
+def moments(columns: list[str]) -> list[Column]:
+    """Count, sum and sum of squares of each column, as exact decimals: the same in whatever order rows are added up."""
+    exact = "decimal(38, 12)"
+    value = {c: F.col(c).cast("double") for c in columns}
+    return [*(F.count(c).alias(f"{c}_n") for c in columns), *(F.sum(value[c].try_cast(exact)).alias(f"{c}_sum") for c in columns),
+            *(F.sum((value[c] * value[c]).try_cast(exact)).alias(f"{c}_squares") for c in columns)]
+
+
+def scaler_from(rows: Iterable[Row], columns: list[str]) -> Scaler:
+    """A scaler for all rows behind several ``moments`` together."""
+    means, sds, rows = {}, {}, list(rows)
+    for c in columns:
+        n, total, squares = (sum(Fraction(row[f"{c}_{part}"] or 0) for row in rows) for part in ("n", "sum", "squares"))
+        means[c] = float(total / n) if n else None
+        sds[c] = math.sqrt(max(squares / n - (total / n) ** 2, 0)) if n else None
+    return Scaler(list(columns), means, sds)
+
+
 def fit_scaler(df: DataFrame, columns: list[str], train: Column) -> Scaler:
     """Fit on the non-null values of training rows: one distributed aggregate returning one row."""
-    row = df.where(train).agg(*[F.avg(F.col(c).cast("double")).alias(f"{c}_mean") for c in columns],
-                              *[F.stddev_pop(F.col(c).cast("double")).alias(f"{c}_sd") for c in columns]).first()
-    return Scaler(list(columns), {c: row[f"{c}_mean"] for c in columns}, {c: row[f"{c}_sd"] for c in columns})
+    return scaler_from(df.where(train).agg(*moments(columns)).collect(), columns)
 
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
