@@ -46,7 +46,7 @@ def default_tokenizer() -> str:
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; travels to tasks as the tokenizer's JSON.
 
-    Strings of special tokens inside a text are ordinary text.
+    Ids are those of the library's plain call: a special token's name inside a text becomes that token.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -64,6 +64,7 @@ class TextEncoder:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self.tokenizer = Tokenizer.from_str(self.tokenizer_json)
             self.tokenizer.encode_special_tokens = True
+            self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
             names = self.tokenizer.get_vocab(with_added_tokens=True)
             self.id_bytes = np.zeros(max(names.values()) + 1, np.int64)
             self.id_bytes[list(names.values())] = [len(name) for name in names]
@@ -110,6 +111,14 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as bytes, four for each id."""
+        self._encode([])
+        named = [i for i, text in enumerate(texts) if any(name in text for name in self.special)]
+        if named:  # words alone don't show special tokens
+            self.tokenizer.encode_special_tokens = False
+            whole = dict(zip(named, (ids.tobytes() for ids in self._encode([texts[i] for i in named]))))
+            self.tokenizer.encode_special_tokens = True
+            others = iter(self.encode([text for i, text in enumerate(texts) if i not in whole]))
+            return [whole[i] if i in whole else next(others) for i in range(len(texts))]
         odd = [NO_CUT.search(text) is not None for text in texts]
         plain = pa.array([text for text, is_odd in zip(texts, odd) if not is_odd], pa.large_string())
         plain = iter(self._join(pc.split_pattern(plain, " ")) if len(plain) else [])

@@ -9,7 +9,6 @@ probability, weighted by the bytes in each window.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,6 @@ WINDOWS_PER_LANGUAGE = 2500
 #: Windows convolved at once, so that the intermediate values stay in cache.
 WINDOWS_AT_ONCE = 64
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
@@ -128,7 +126,7 @@ class ByteNetwork:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and probability of each text; ``und`` and 0 for a null text or one without a letter."""
-        known = [i for i, text in enumerate(texts) if text and LETTER.search(text)]
+        known = [i for i, text in enumerate(texts) if text and any(map(str.isalpha, text))]
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
         if known and self.languages:
             data, owner, used = windows([texts[i] for i in known])

@@ -15,7 +15,7 @@ def odd_docs(spark):
     """Made-up documents: null and empty texts, a missing id, a repeated row, a very long text, and columns whose names operators use."""
     rng = random.Random(3)
     long_text = " ".join(words(rng, 30_000))
-    texts = [(1, "Plain words, and some more. <|im_start|>"), (2, None), (3, ""), (4, "  \n\n "), (5, long_text), (6, "a\x01b\x1c 12 日本語 🙂"),
+    texts = [(1, "Plain words, and some more. <|im_start|>"), (2, None), (3, ""), (4, "  \n\n "), (5, long_text), (6, "a\x01b\x1c 12 日本語 🙂 <|endoftext|> and <|endoftext|>on"),
              (7, "Plain words, and some more."), (7, "Plain words, and some more."), (None, "no id here"), (9, "1 2 3 ... !!")]
     return spark.createDataFrame([(i, t, "en", None, None, "x", "y", "z") for i, t in texts], SCHEMA).cache()
 

@@ -11,7 +11,6 @@ from courtline.llm import bpe, packing, token_coder
 
 def expected_ids(docs, end):
     tokenizer = Tokenizer.from_file(bpe.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return [(row.doc_id, tokenizer.encode(row.text or "", add_special_tokens=False).ids + [end]) for row in docs.collect()]
 
 
@@ -24,7 +23,6 @@ def test_cached_pieces_give_the_ids_of_whole_texts():
     signs = [" ", "  ", "\n", ".", ",", ".,", "'s", "don't", "ab", "É", "½", "\t", "\x1c", "<|endoftext|>", "7", " ", "🙂", "_", "x."]
     texts = ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(3000)]
     tokenizer = Tokenizer.from_file(bpe.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     with open(bpe.default_tokenizer(), encoding="utf-8") as file:
         found = bpe.TextEncoder(file.read()).encode(texts)
     for text, ids, whole in zip(texts, found, tokenizer.encode_batch(texts, add_special_tokens=False)):
@@ -79,7 +77,6 @@ def test_packing_cuts_one_stream_without_gaps(spark, odd_docs, no_docs):
 def test_encoder_equals_whole_text_encoding(monkeypatch):
     """Made-up texts of letters, marks and every sort of white space, with a memory that starts new generations often."""
     tokenizer = Tokenizer.from_file(bpe.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     encoder, draw = bpe.TextEncoder(tokenizer.to_str()), random.Random(1)
     monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 50)
     signs = [" "] * 8 + [*"ab.,'s1\n\n\t\r\x1c\x1f\x85\xa0　​é日😀_-́\x00", "<|endoftext|>", "'ll", " the"]
