@@ -80,7 +80,7 @@ def annotate_betting_lines(raw: DataFrame) -> DataFrame:
     """Every distinct raw line row with clean columns, ``n_copies`` and ``status``."""
     versions = version_status(raw, ["game_id", "team_id"], "loaded_at",
                               cluster_keys=["game_id"], status_col="status")
-    location = F.lower(F.trim(F.col("location")))
+    location = F.lower(F.btrim("location", F.lit(" \t\n\v\f\r")))
     status = (F.when((F.col("status") == LATEST) & ~F.coalesce(location.isin("home", "away"), F.lit(False)),
                      F.lit(BAD_LOCATION))
               .otherwise(F.col("status")))
@@ -207,8 +207,8 @@ FROM complete WHERE n_rows = 2
 #: DuckDB statement for the clean betting-line table, over a view named ``betting_lines``.
 CLEAN_BETTING_LINES_SQL = f"""
 WITH {_VERSIONED_SQL.format(table="betting_lines")}
-SELECT game_id, team_id, line_date, season, lower(trim(location)) AS location, team, opp_team,
+SELECT game_id, team_id, line_date, season, lower(regexp_replace(location, '^\\s+|\\s+$', '', 'g')) AS location, team, opp_team,
     {", ".join(_sql_nan_to_null(c) for c in _LINE_DOUBLES)},
     pts, spread, total, result
-FROM kept WHERE lower(trim(location)) IN ('home', 'away')
+FROM kept WHERE lower(regexp_replace(location, '^\\s+|\\s+$', '', 'g')) IN ('home', 'away')
 """

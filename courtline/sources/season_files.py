@@ -1,6 +1,6 @@
 """Per-season CSV files: export in two header layouts and read back by header name.
 
-Exported folders are named ``season=YYYY-YYYY`` and carry no season column.
+Exported folders are named ``season=YYYY-YYYY``, below one for each layout, and carry no season column.
 Seasons starting in an even year list the columns in table order; odd ones
 list them in reverse, with a blank header in place of ``game_day`` (as some
 historical files have). Reading binds columns by header name: the header
@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import csv
 import io
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,68 +33,50 @@ EMPTY_MARKER = "\u0001"
 READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARKER, "multiLine": "true", "mode": "FAILFAST"}
 
 
-def season_folder(base: str, season: str) -> str:
-    return f"{base}/season={season}"
+#: Header layouts and their folders: columns in order, or reversed with a blank date header.
+LAYOUTS = ("in_order", "reversed")
 
 
-def reversed_layout(season: str) -> bool:
-    """Odd starting years use the reversed layout with a blank date header."""
-    return int(season[:4]) % 2 == 1
+def reversed_layout(season: str = "season") -> Column:
+    """Seasons that start in an odd year use the reversed layout; rows without a season don't."""
+    return F.coalesce(F.substring(season, 1, 4).try_cast("int") % 2 == 1, F.lit(False))
 
 
-def write_season_files(df: DataFrame, base: str, blank_col: str = "game_day") -> list[str]:
-    """Write one CSV folder per season (overwriting), in the season's header layout."""
+def write_season_files(df: DataFrame, base: str, blank_col: str = "game_day") -> None:
+    """Write CSV files into a folder for each season, below one for its header layout. Rows without a season have a folder too."""
     columns = [c for c in df.columns if c != "season"]
-    seasons = sorted(r["season"] for r in df.select("season").distinct().collect() if r["season"] is not None)
-    for season in seasons:
-        rows = df.where(F.col("season") == season)
-        if reversed_layout(season):
-            out = rows.select(*[F.col(c).alias("" if c == blank_col else c) for c in reversed(columns)])
+    for layout in LAYOUTS:
+        if layout == "reversed":
+            out = df.where(reversed_layout()).select("season", *[F.col(c).alias("" if c == blank_col else c) for c in reversed(columns)])
         else:
-            out = rows.select(*columns)
-        writer = out.write.mode("overwrite")
-        for k, v in CSV_OPTIONS.items():
-            writer = writer.option(k, v)
-        writer.csv(season_folder(base, season))
-    return seasons
+            out = df.where(~reversed_layout()).select("season", *columns)
+        out.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("season").csv(f"{base}/{layout}")
 
 
 def header_names(spark: SparkSession, folder: str) -> list[str]:
-    """Column names from a folder's header line (a blank name stays blank)."""
-    first = spark.read.text(folder).first()
+    """Column names from a folder's header line (a blank name stays blank); none if it holds no file."""
+    first = spark.read.schema("value string").text(folder).first()
     return next(csv.reader(io.StringIO(first["value"]))) if first else []
 
 
-def read_season_folder(spark: SparkSession, folder: str, schema: T.StructType, blank_col: str = "game_day") -> DataFrame:
-    """Read one folder, binding columns by header name with the declared types."""
-    names = [n if n != "" else blank_col for n in header_names(spark, folder)]
+def read_season_files(spark: SparkSession, base: str, schema: T.StructType, blank_col: str = "game_day") -> DataFrame:
+    """All seasons' files, read once for each header layout.
+
+    Columns are bound by header name with the declared types, and ``season`` comes from the folder's name.
+    """
     by_name = {f.name: f for f in schema.fields}
-    ordered = T.StructType([T.StructField(f"_c{i}", by_name[n].dataType, True) for i, n in enumerate(names)])
-    reader = spark.read.schema(ordered)
-    for k, v in READ_OPTIONS.items():
-        reader = reader.option(k, v)
-    df = reader.csv(folder)
-
-    def value(i: int, n: str):
-        c = F.col(f"_c{i}")
-        if isinstance(by_name[n].dataType, T.StringType):
-            c = F.when(c == EMPTY_MARKER, F.lit("")).otherwise(c)
-        return c.alias(n)
-
-    return df.select(*[value(i, n) for i, n in enumerate(names)])
-
-
-def read_season_files(spark: SparkSession, base: str, seasons: list[str], schema: T.StructType,
-                      blank_col: str = "game_day") -> DataFrame:
-    """All season folders unioned, with ``season`` taken from each folder name, columns in ``schema`` order."""
-    parts = []
-    for season in seasons:
-        part = read_season_folder(spark, season_folder(base, season), schema, blank_col)
-        parts.append(part.withColumn("season", F.lit(season)).select(*[f.name for f in schema.fields]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [spark.createDataFrame([], schema)]
+    for layout in LAYOUTS:
+        names = [n if n != "" else blank_col for n in header_names(spark, f"{base}/{layout}")]
+        if names:
+            ordered = T.StructType([*(T.StructField(f"_c{i}", by_name[n].dataType) for i, n in enumerate(names)), by_name["season"]])
+            rows = spark.read.schema(ordered).options(**READ_OPTIONS).csv(f"{base}/{layout}")
+            found = {n: F.col(f"_c{i}") for i, n in enumerate(names)}
+            for n, column in found.items():
+                if isinstance(by_name[n].dataType, T.StringType):
+                    found[n] = F.when(column == EMPTY_MARKER, F.lit("")).otherwise(column)
+            parts.append(rows.select(*[(found[n] if n in found else F.col(n)).alias(n) for n in schema.names]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def season_files_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,7 +89,7 @@ def season_files_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | No
     clean = ingest.box_scores_clean(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     base = out_dir or f"{job_dir(spark, 'season_files')}/csv"
     try:
-        seasons = write_season_files(clean, base)
+        write_season_files(clean, base)
     finally:
         clean.unpersist()
-    return read_season_files(spark, base, seasons, clean.schema)
+    return read_season_files(spark, base, clean.schema)
