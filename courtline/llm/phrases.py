@@ -40,7 +40,7 @@ UNKNOWN = "und"
 #: Bits of a word id in a phrase's key; three ids fill 63 bits.
 ID_BITS = 21
 #: Phrases in a container before it bursts, and in a task's trie before it spills; words that a task numbers at a time.
-CONTAINER, TRIE, VOCABULARY = 1 << 15, 2_000_000, 500_000
+CONTAINER, TRIE, VOCABULARY = 1 << 15, 1_000_000, 250_000
 #: Words that enter the trie at once.
 WORDS_AT_ONCE = 1 << 18
 #: A pair's phrases of three words are dealt over so many partitions, as a frequent pair starts very many.
