@@ -26,7 +26,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtline.plans.storage import materialize
+
 _UNBOUNDED = Window.unboundedPreceding
+#: Rows of a block where blocks are cut by size.
+BLOCK_ROWS = 500_000
+
+
+def even_blocks(df: DataFrame, order_cols: list[str], rows: int = BLOCK_ROWS) -> DataFrame:
+    """``df`` with a number ``_block`` that cuts its rows, in the order of ``order_cols``, into blocks of about ``rows`` rows.
+
+    The blocks follow the data, however unevenly its values lie, so none grows with the table; rows equal in
+    ``order_cols`` share a block. The cuts come from Spark's range partitioning, which samples the rows. They are
+    therefore written once and read back: every later use, and every rerun of a lost task, sees the same blocks.
+    """
+    spark = df.sparkSession
+    written = materialize(spark, df, "rows_to_order")
+    ranges = written.repartitionByRange(1 + written.count() // rows, *order_cols)
+    return materialize(spark, ranges.withColumn("_block", F.spark_partition_id()), "ordered_blocks")
 
 
 def running_before(df: DataFrame, group_cols: list[str], day_col: str, order_cols: list[str],

@@ -12,10 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.operators.history import running_before
-
-#: Number of equal-width value blocks used to split the cumulative count.
-QUANTILE_BLOCKS = 1024
+from courtline.operators.history import BLOCK_ROWS, even_blocks, running_before
 
 
 def _numeric_types() -> tuple[str, ...]:
@@ -59,20 +56,16 @@ def melt(df: DataFrame, columns: list[str], name_col: str = "column_name", value
 
 
 def exact_quantiles(long: DataFrame, probs: dict[str, float], name_col: str = "column_name",
-                    value_col: str = "value") -> DataFrame:
+                    value_col: str = "value", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Exact quantiles by linear interpolation at 0-based rank ``(n - 1) q``, per name.
 
     ``long`` holds (name, value) rows with no NULL value. Returns one row per
     name with ``n`` and one column per entry of ``probs``.
     """
     hist = long.groupBy(name_col, value_col).agg(F.count(F.lit(1)).alias("cnt"))
-    bounds = hist.groupBy(name_col).agg(F.min(value_col).alias("_lo"), F.max(value_col).alias("_hi"),
-                                        F.sum("cnt").alias("n"))
-    width = F.col("_hi") - F.col("_lo")
-    blocked = hist.join(bounds, name_col).withColumn(
-        "_block", F.when(width > 0, F.floor((F.col(value_col) - F.col("_lo")) / width * (QUANTILE_BLOCKS - 1)))
-        .otherwise(F.lit(0)).cast("int"))
+    blocked = even_blocks(hist, [name_col, value_col], block_rows)
     cum = running_before(blocked, [name_col], "_block", [value_col], {"below": F.col("cnt")})
+    cum = cum.join(blocked.groupBy(name_col).agg(F.sum("cnt").alias("n")), name_col)
     cum = cum.withColumn("upto", F.col("below") + F.col("cnt"))
     aggs = []
     for label, q in probs.items():

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions import records as R
-from courtline.operators.history import running_before
+from courtline.operators.history import even_blocks, running_before
 from courtline.plans import audits, ingest
 from courtline.plans.storage import materialize
 from courtline.sources import feeds
@@ -25,8 +25,6 @@ PREDICTION_COLUMNS = ["game_id", "model_name", "prediction_id", "prob_home_cover
 SEASON_MONTHS = ["October", "November", "December", "January", "February", "March", "April", "May", "June"]
 #: Probabilities are clipped to [EPS, 1 - EPS] before taking logarithms.
 LOG_LOSS_EPS = 1e-15
-#: Score blocks used to split cumulative ROC counts.
-ROC_BLOCKS = 1024
 
 
 def latest_predictions_from(log: DataFrame) -> DataFrame:
@@ -92,7 +90,7 @@ def score_counts(df: DataFrame, by: list[str], label: str = "label", prob: str =
 
 def _cumulative(counts: DataFrame, by: list[str], descending: bool) -> DataFrame:
     key = -F.col("score") if descending else F.col("score")
-    blocked = counts.withColumns({"_key": key, "_block": F.floor(key * ROC_BLOCKS).cast("long")})
+    blocked = even_blocks(counts.withColumn("_key", key), [*by, "_key"])
     return running_before(blocked, by, "_block", ["_key"], {"pos_before": F.col("pos"), "neg_before": F.col("neg")})
 
 
