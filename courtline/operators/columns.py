@@ -29,11 +29,14 @@ def _tokens(name: str) -> list[str]:
     return name.lower().split("_")
 
 
-def drop_matching(df: DataFrame, substrings: list[str], keep: list[str] | None = None) -> DataFrame:
-    """Drop columns whose lower-case name contains any of ``substrings`` as a whole ``_`` token, except ``keep``."""
+def drop_matching(df: DataFrame, substrings: list[str], keep: list[str] | None = None, anywhere: bool = False) -> DataFrame:
+    """Drop columns whose lower-case name contains any of ``substrings``, except ``keep``.
+
+    A text must be a whole ``_`` token of the name, or with ``anywhere`` may stand at any place in it.
+    """
     wanted = [s.lower() for s in substrings]
     kept = set(keep or [])
-    cols = [c for c in df.columns if c in kept or not any(w in _tokens(c) for w in wanted)]
+    cols = [c for c in df.columns if c in kept or not any(w in (c.lower() if anywhere else _tokens(c)) for w in wanted)]
     return df.select(*cols)
 
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.records import first_valid_date, nan_to_null, season_from_path
@@ -76,11 +76,16 @@ def clean_box_scores(raw: DataFrame) -> DataFrame:
     return annotate_box_scores(raw).where(F.col("status") == LATEST).select(*CLEAN_BOX_COLUMNS)
 
 
+def clean_location() -> Column:
+    """The side of a betting line, without white space around it and in lower case."""
+    return F.lower(F.btrim("location", F.lit(" \t\n\v\f\r")))
+
+
 def annotate_betting_lines(raw: DataFrame) -> DataFrame:
     """Every distinct raw line row with clean columns, ``n_copies`` and ``status``."""
     versions = version_status(raw, ["game_id", "team_id"], "loaded_at",
                               cluster_keys=["game_id"], status_col="status")
-    location = F.lower(F.btrim("location", F.lit(" \t\n\v\f\r")))
+    location = clean_location()
     status = (F.when((F.col("status") == LATEST) & ~F.coalesce(location.isin("home", "away"), F.lit(False)),
                      F.lit(BAD_LOCATION))
               .otherwise(F.col("status")))
@@ -96,6 +101,13 @@ def clean_betting_lines(raw: DataFrame) -> DataFrame:
     return annotate_betting_lines(raw).where(F.col("status") == LATEST).select(*CLEAN_LINE_COLUMNS)
 
 
+def wide_betting_lines(raw: DataFrame) -> DataFrame:
+    """The rows of the clean betting-line table with every column of the feed: opening, best, worst and single-book prices too."""
+    kept = version_status(raw, ["game_id", "team_id"], "loaded_at", cluster_keys=["game_id"], status_col="status").where(F.col("status") == LATEST)
+    prices = [name for name, kind in raw.dtypes if kind == "double"]
+    return kept.withColumns({"location": clean_location(), **{c: nan_to_null(c) for c in prices}}).where(F.col("location").isin("home", "away")).select(*raw.columns)
+
+
 def load_counts(annotated: DataFrame) -> DataFrame:
     """Per season: raw rows read, rows kept and rows quarantined (distinct rows)."""
     quarantined = ~F.col("status").isin(LATEST, "superseded")
@@ -212,3 +224,12 @@ SELECT game_id, team_id, line_date, season, lower(regexp_replace(location, '^\\s
     pts, spread, total, result
 FROM kept WHERE lower(regexp_replace(location, '^\\s+|\\s+$', '', 'g')) IN ('home', 'away')
 """
+
+#: DuckDB statement for the same rows with every column of the feed.
+WIDE_BETTING_LINES_SQL = f"""
+WITH {_VERSIONED_SQL.format(table="betting_lines")}
+SELECT * EXCLUDE (n_copies, is_latest, n_latest)
+    REPLACE (lower(regexp_replace(location, '^\\s+|\\s+$', '', 'g')) AS location,
+             {", ".join(_sql_nan_to_null(f.name) for f in feeds.BETTING_LINES_SCHEMA if f.dataType.typeName() == "double")})
+FROM kept WHERE lower(regexp_replace(location, '^\\s+|\\s+$', '', 'g')) IN ('home', 'away')
+"""
