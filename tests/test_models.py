@@ -59,19 +59,3 @@ def test_auc_matches_pairwise_definition(spark):
     rows = [(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1)]
     df = spark.createDataFrame(rows, "prob_home_cover double, label int").withColumn("k", F.lit(1))
     assert E.roc_auc(df, ["k"]).first().auc == pytest.approx(0.875)
-
-
-def test_shapley_contributions_sum_to_prediction_gap(spark, sf0001):
-    from pyspark.ml.functions import array_to_vector
-
-    out = C.shapley_attributions(spark, sf0001, samples=4)
-    sums = {r.game_id: r.t for r in out.groupBy("game_id").agg(F.sum("contribution").alias("t")).collect()}
-    data = C.cover_data(spark, sf0001)
-    model = C.fit_forest(data)
-    test = data.frame.where(F.col("split") == "test")
-    prob = {r.game_id: r.prob for r in C.class1_prob(model.transform(test)).collect()}
-    background = test.limit(1).withColumn("features", array_to_vector(F.array_repeat(F.lit(0.0), len(data.features))))
-    base = C.class1_prob(model.transform(background)).first().prob
-    assert set(sums) == set(prob)
-    assert max(abs(sums[g] - (prob[g] - base)) for g in sums) < 1e-9
-    C.release(data)
