@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from courtline.operators.history import BLOCK_ROWS, even_blocks, running_before
 
+#: Size parameter of quantile sketches: about 35 kB each.
+SKETCH_SIZE = 2_000
+
 
 def _numeric_types() -> tuple[str, ...]:
     return ("byte", "short", "integer", "long", "float", "double", "decimal")
@@ -92,16 +95,27 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
             .select("column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max"))
 
 
-def approx_quantiles(df: DataFrame, columns: list[str], probs: dict[str, float],
-                     accuracy: int = 10_000) -> DataFrame:
-    """Count, exact min and max, and sketch quantiles (rank error at most ``n / accuracy``)."""
-    long = melt(df, columns)
-    labels = list(probs)
-    summary = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.min("value").alias("min"),
-        F.percentile_approx("value", [probs[l] for l in labels], accuracy).alias("_q"),
-        F.max("value").alias("max"))
-    return summary.select("column_name", "n", "min", *[F.get("_q", i).alias(l) for i, l in enumerate(labels)], "max")
+def quantile_sketches(df: DataFrame, columns: list[str], by: list[str]) -> DataFrame:
+    """Per group and column: ``n``, exact ``min`` and ``max``, and a ``sketch`` of the non-null values.
+
+    Sketches stay small whatever a group holds, and can be merged later: keep them, and new groups need no second look at old rows.
+    """
+    values = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]))
+    return df.select(*by, values).where("value IS NOT NULL").groupBy(*by, "column_name").agg(
+        F.count(F.lit(1)).alias("n"), F.min("value").alias("min"), F.max("value").alias("max"),
+        F.kll_sketch_agg_double("value", F.lit(SKETCH_SIZE)).alias("sketch"))
+
+
+def merged_quantiles(sketches: DataFrame, probs: dict[str, float], by: list[str] | None = None) -> DataFrame:
+    """Distribution of each column over all groups of ``sketches`` (or within coarser groups ``by``): one column per entry of ``probs``.
+
+    Each quantile is a value of the column; its rank is off by about 0.2 % of the rows.
+    """
+    keys = [*(by or []), "column_name"]
+    merged = sketches.groupBy(*keys).agg(F.sum("n").alias("n"), F.min("min").alias("min"), F.max("max").alias("max"),
+                                         F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch"))
+    found = merged.withColumn("_q", F.kll_sketch_get_quantile_double("sketch", F.array(*[F.lit(float(q)) for q in probs.values()])))
+    return found.select(*keys, "n", "min", *[F.get("_q", i).alias(label) for i, label in enumerate(probs)], "max")
 
 
 def group_size_violations(df: DataFrame, key: str, expected: int = 2, distinct_col: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from courtline.operators.history import center_by_group
 from courtline.operators.pairing import pair_by_position, pair_by_role
 from courtline.plans import ingest
 from courtline.plans import matchups as M
+from courtline.plans.storage import materialize
 from courtline.sources import feeds
 
 BOX_STATS = ["pts", "ast", "reb", "tov", "fg_pct", "ft_pct", "fg3_pct"]
@@ -198,9 +199,10 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.describe(ingest.box_scores_clean(spark, data_dir), BOX_STATS)
 
 
-def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Market-column summaries with sketch quantiles (rank error well under 1%)."""
-    return P.approx_quantiles(ingest.betting_lines_clean(spark, data_dir), MARKET_COLS,
+def approx_quantiles(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Market-column summaries with approximate quantiles; writes each season's sketches, from which later runs can go on."""
+    sketches = P.quantile_sketches(ingest.betting_lines_clean(spark, data_dir), MARKET_COLS, ["season"])
+    return P.merged_quantiles(materialize(spark, sketches, "market_sketches", out_path),
                               {"q05": 0.05, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q95": 0.95})
 
 
