@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from courtline.llm import decontaminate, fingerprints, order_minhash
 from tests.llm.conftest import words
@@ -64,7 +65,8 @@ def test_short_texts_with_one_word_more_share_a_sample():
         assert order_minhash.similar(one, other) and set(order_minhash.sketch(one)) & set(order_minhash.sketch(other))
 
 
-def test_benchmark_windows_match_a_plain_search(spark, odd_docs):
+@pytest.mark.parametrize("words_at_once", [decontaminate.WORDS_AT_ONCE, 25])
+def test_benchmark_windows_match_a_plain_search(spark, odd_docs, no_docs, words_at_once):
     rng = random.Random(5)
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     normal = lambda text: word.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
@@ -76,7 +78,7 @@ def test_benchmark_windows_match_a_plain_search(spark, odd_docs):
         texts.append((i, "; ".join(words(rng, 20) + [w.upper() if w.isascii() else w for w in cut] + words(rng, 5, "ab"))))
     docs = spark.createDataFrame(texts + [(99, None)], "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for row in docs.select("*", decontaminate.benchmark_overlap(docs, benchmark).alias("o")).collect():
+    for row in decontaminate.with_overlap(docs, benchmark, "o", words_at_once=words_at_once).collect():
         own, hit, matched = normal(row.text), set(), set()
         for item, text in items:
             parts = normal(text)
@@ -88,7 +90,29 @@ def test_benchmark_windows_match_a_plain_search(spark, odd_docs):
                         matched.add(str(item))
         assert (row.o.n_words, row.o.n_hit, row.o["items"]) == (len(own), len(hit), sorted(matched))
         assert sum(len(normal(row.text[s.start:s.end])) for s in row.o.spans) == len(hit)
-    assert odd_docs.select(decontaminate.benchmark_overlap(odd_docs, benchmark).alias("o")).where("o.n_hit > 0").count() == 0
+    assert decontaminate.with_overlap(odd_docs, benchmark, "o", words_at_once=words_at_once).where("o.n_hit > 0").count() == 0
+    assert decontaminate.with_overlap(no_docs, benchmark, "o").count() == 0
+    assert decontaminate.with_overlap(docs, benchmark.limit(0), "o").where("o.n_hit = 0 AND size(o.spans) = 0").count() == 61
+
+
+def test_windows_of_repeated_words_match_a_plain_search():
+    rng = random.Random(6)
+    for size in (1, 2, 3, 10):
+        items = [(str(i), " ".join(rng.choice("ab") for _ in range(rng.randrange(30)))) for i in range(12)]
+        scanner = decontaminate.Scanner(items, size)
+        for _ in range(60):
+            own = [rng.choice("aabbc") for _ in range(rng.randrange(60))]
+            hit, matched = set(), set()
+            for item, text in items:
+                parts = text.split()
+                for start in range(max(1, len(parts) - size + 1) if parts else 0):
+                    window = parts[start:start + size]
+                    for at in range(len(own) - len(window) + 1):
+                        if own[at:at + len(window)] == window:
+                            hit.update(range(at, at + len(window)))
+                            matched.add(item)
+            found = scanner.scan(" ".join(own))
+            assert (found["n_words"], found["n_hit"], found["items"]) == (len(own), len(hit), sorted(matched))
 
 
 def test_fingerprints_add_up_and_ignore_order():
