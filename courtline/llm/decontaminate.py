@@ -176,12 +176,6 @@ def with_overlap(docs: DataFrame, benchmark: DataFrame, name: str = "overlap", s
     return found
 
 
-def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> Column:
-    """The struct of ``with_overlap`` as a column, for a benchmark that fits one automaton."""
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("item_id IS NOT NULL").distinct().collect()
-    return scan_for(Shared(docs.sparkSession, Scanner([tuple(row) for row in items], size)), docs["text"], F.lit(None).cast(OVERLAP))
-
-
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan every document for the windows of all benchmark items and report the overlap of each."""
     found = with_overlap(documents(spark, data_dir).select("doc_id", "text"), spark.read.parquet(table_path(data_dir, "benchmark")), "found")
