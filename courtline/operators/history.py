@@ -42,7 +42,10 @@ def even_blocks(df: DataFrame, order_cols: list[str], rows: int = BLOCK_ROWS) ->
     """
     spark = df.sparkSession
     written = materialize(spark, df, "rows_to_order")
-    ranges = written.repartitionByRange(1 + written.count() // rows, *order_cols)
+    blocks = 1 + written.count() // rows
+    if blocks == 1:
+        return written.withColumn("_block", F.lit(0))
+    ranges = written.repartitionByRange(blocks, *order_cols)
     return materialize(spark, ranges.withColumn("_block", F.spark_partition_id()), "ordered_blocks")
 
 
