@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import functions as F
 
 from courtline.models import cover as C
@@ -55,6 +56,31 @@ def test_boosting_stops_at_best_round(planted):
     assert _test_accuracy(C.class1_prob(fit.model.transform(planted.frame))) > 0.85
 
 
+def test_long_boosting_grows_trees_twice_at_most(planted, monkeypatch):
+    grown, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, rows: grown.append(self.getMaxIter()) or fit(self, rows))
+    C.fit_boosted(planted, max_rounds=10, patience=2)
+    assert grown in ([6], [6, 10])
+
+
+def test_model_cut_to_its_first_rounds_equals_a_shorter_fit(planted, scratch):
+    def grow(rounds):
+        return GBTClassifier(maxIter=rounds, maxDepth=3, stepSize=0.1, seed=C.SEED).fit(planted.frame)
+
+    cut, short = C.first_rounds(grow(6), 2), grow(2)
+    cut.write().overwrite().save(f"{scratch}/cut")
+    for model in (cut, GBTClassificationModel.load(f"{scratch}/cut")):
+        assert model.getNumTrees == 2 and model.featureImportances == short.featureImportances
+        one, other = (C.class1_prob(m.transform(planted.frame)).select("game_id", "prob").sort("game_id").collect() for m in (model, short))
+        assert one == other
+
+
+def test_few_games_spread_over_the_cores_and_many_make_few_tasks():
+    assert C.partitions_for(350) == 1
+    assert C.partitions_for(70_000) >= 12
+    assert C.partitions_for(30_000_000) < 200
+
+
 def test_auc_matches_pairwise_definition(spark):
     rows = [(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1)]
     df = spark.createDataFrame(rows, "prob_home_cover double, label int").withColumn("k", F.lit(1))
