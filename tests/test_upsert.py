@@ -92,3 +92,19 @@ def test_standings_follow_a_game_that_leaves_the_clean_table(spark, scratch):
         assert _rows(derived.current_standings(spark, scratch).select(*want.columns)) == _rows(want)
         means = derived.M.prior_season_means_from(clean)
         assert _rows(derived.current_prior_means(spark, scratch, means).select(*means.columns)) == _rows(means)
+
+
+def test_a_merge_writes_one_file_for_each_block_of_games(spark, scratch):
+    """Made-up games of two blocks, merged by many tasks."""
+    ids = [block * S.ID_BLOCK + game for block in (1, 5) for game in range(40)]
+    games = spark.createDataFrame([(i, team) for i in ids for team in (1, 2)], "game_id long, team_id long").withColumn("loaded_at", F.lit(dt.datetime(2018, 1, 1)))
+    blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in feeds.BOX_SCORES_SCHEMA.fields if f.name not in games.columns]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # as for a table too large for its partitions to be joined
+    try:
+        S.merge_rows(spark, scratch, games.select("*", *blank), 0)
+    finally:
+        spark.conf.set(coalesce, "true")
+    folders = {folder: [f for f in files if f.endswith(".parquet")] for folder, _, files in os.walk(f"{scratch}/log/batch=0") if "id_block=" in folder}
+    assert len(folders) == 2 and all(len(files) == 1 for files in folders.values())
+    assert S.current_image(S.read_log(spark, scratch)).count() == len(ids) * 2
