@@ -30,14 +30,14 @@ def version_status(df: DataFrame, keys: list[str], version_col: str,
     key whose newest stamp is shared by two different rows.
     """
     cluster = cluster_keys or keys
-    # Grouping normalises floating keys (-0.0 becomes 0.0); group on aliased
-    # copies of floating columns and carry the original values through.
-    floating = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
-    group_cols = [F.col(c).alias(f"__key_{c}") if c in floating else F.col(c) for c in df.columns]
-    distinct_rows = (df.repartition(*cluster)
-                     .groupBy(*group_cols)
+    fixed = list(dict.fromkeys([*cluster, *keys, version_col]))
+    # Two 64-bit hashes stand for the whole row, so columns that nobody reads later are not shuffled. Hashes pass over NULL: flags mark it.
+    row = [*df.columns, *[F.isnull(c) for c in df.columns]]
+    hashed = df.withColumns({f"_row_{i}": F.xxhash64(F.lit(i), *row) for i in range(2)})
+    distinct_rows = (hashed.repartition(*cluster)
+                     .groupBy(*fixed, "_row_0", "_row_1")
                      .agg(F.count(F.lit(1)).alias(copies_col),
-                          *[F.any_value(c).alias(c) for c in df.columns if c in floating])
+                          *[F.any_value(c).alias(c) for c in df.columns if c not in fixed])
                      .select(*df.columns, copies_col))
     by_key = Window.partitionBy(*keys)
     is_latest = F.coalesce(F.col(version_col) == F.max(version_col).over(by_key), F.lit(False))
