@@ -98,20 +98,22 @@ def matchup_features_from(box: DataFrame, lines: DataFrame, extra_cols: tuple[st
     """The matchup table from clean box scores and clean lines.
 
     ``extra_cols`` keeps further columns of the paired table, such as the
-    home margin ``h_spread`` used to count pushes.
+    home margin ``h_spread`` used to count pushes. The paired table and the
+    result are written once, as both are read several times.
     """
-    games = joined_sides(box, lines).withColumn("game_day", F.coalesce("line_date", "box_day"))
+    spark = box.sparkSession
+    games = materialize(spark, joined_sides(box, lines), "paired_games").withColumn("game_day", F.coalesce("line_date", "box_day"))
     games = _with_records(games).withColumns({
         "h_cover": R.cover_label("h_spread", "h_line_spread"),
         "over_result": R.over_label("total", "line_ou"),
     })
     means = side_season_means(games.select("game_id", "game_day", "season",
                                            *[F.col(f"{s}{c}") for s in ("h_", "a_") for c in ["team_id", *MEAN_STATS]]))
-    return games.join(means, "game_id", "inner").select(*MATCHUP_COLUMNS, *extra_cols)
+    return materialize(spark, games.join(means, "game_id", "inner").select(*MATCHUP_COLUMNS, *extra_cols), "matchups")
 
 
 def matchup_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Main pre-game table from the raw feeds in ``data_dir`` (lazy, not written)."""
+    """Main pre-game table from the raw feeds in ``data_dir``."""
     return matchup_features_from(ingest.box_scores_clean(spark, data_dir),
                                  ingest.betting_lines_clean(spark, data_dir))
 
@@ -150,7 +152,7 @@ def market_features_from(matchups: DataFrame) -> DataFrame:
 
 
 def market_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model-ready table from the raw feeds in ``data_dir`` (lazy, not written)."""
+    """Model-ready table from the raw feeds in ``data_dir``."""
     return market_features_from(matchup_features_table(spark, data_dir))
 
 
