@@ -79,7 +79,7 @@ def form_features_from(box: DataFrame, exclusions: DataFrame) -> DataFrame:
     games = with_pregame_records(games_by_team_order(box))
     games = games.withColumn("is_playoff_game",
                              F.when(_reached("h_games_played") | _reached("a_games_played"), 1).otherwise(0))
-    kept = drop_excluded_and_late(games, exclusions)
+    kept = materialize(box.sparkSession, drop_excluded_and_late(games, exclusions), "regular_season_games")
 
     long = unpair(kept, ["game_id", "game_day", "season"],
                   ["team_id", "won", "win_pct", *SUM_STATS, *RATE_STATS],
@@ -90,14 +90,15 @@ def form_features_from(box: DataFrame, exclusions: DataFrame) -> DataFrame:
         sums[f"_c_{s}"] = F.col(s).isNotNull().cast("long")
     season_hist = running_before(long, ["season", "team_id", "side"], "game_day", ["game_id"], sums)
     season_hist = season_hist.select(
-        *long.columns, *[f"season_{s}_lag" for s in SUM_STATS],
+        "game_id", "side", *[f"season_{s}_lag" for s in SUM_STATS],
         *[F.try_divide(F.col(f"_s_{s}"), F.col(f"_c_{s}").cast("double")).alias(f"season_{s}_avg") for s in RATE_STATS])
-    recent = recent_rate(season_hist, ["team_id", "side"], "game_day", ["game_id"], "won", 10,
-                         count_name="_n_hist", rate_name="_last10")
+    recent = recent_rate(long.select("game_id", "game_day", "team_id", "side", "won", "win_pct"), ["team_id", "side"], "game_day",
+                         ["game_id"], "won", 10, count_name="_n_hist", rate_name="_last10")
     recent = recent.withColumn("win_pct_last10", F.when(F.col("_n_hist") > 0, F.col("_last10")).otherwise(F.col("win_pct")))
-    per_side = [*[f"season_{s}_lag" for s in SUM_STATS], *[f"season_{s}_avg" for s in RATE_STATS], "win_pct_last10"]
-    sides = pair_by_role(recent, "game_id", "side", per_side, home="h", away="a")
-    return kept.join(sides, "game_id", "inner").select(*FORM_COLUMNS)
+    per_side = [*[f"season_{s}_lag" for s in SUM_STATS], *[f"season_{s}_avg" for s in RATE_STATS]]
+    sides = pair_by_role(season_hist, "game_id", "side", per_side, home="h", away="a")
+    last_ten = pair_by_role(recent, "game_id", "side", ["win_pct_last10"], home="h", away="a")
+    return kept.join(sides, "game_id").join(last_ten, "game_id").select(*FORM_COLUMNS)
 
 
 def form_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +152,7 @@ HISTORY_COLUMNS = ["game_id", "team_id", "season", "game_day", "team_wins", "tea
 
 def team_history_from(box: DataFrame) -> DataFrame:
     """Every clean row with its parsed record, all-time points mean and season-to-date means (0 when none)."""
-    rows = box.select("game_id", "team_id", "season", "game_day", "team_wins_losses", *HISTORY_STATS)
+    rows = materialize(box.sparkSession, box.select("game_id", "team_id", "season", "game_day", "team_wins_losses", *HISTORY_STATS), "history_rows")
     all_time = prior_mean(rows.select("game_id", "team_id", "game_day", "pts"), ["team_id"], "game_day",
                           ["game_id"], ["pts"], prefix="all_time_", fill=0.0)
     season = prior_mean(rows, ["season", "team_id"], "game_day", ["game_id"], HISTORY_STATS, prefix="avg_", fill=0.0)
@@ -198,6 +199,7 @@ _FORM_SIDE = ["fg_pct_avg", "ft_pct_avg", "fg3_pct_avg", "win_pct", "win_pct_las
 
 def cover_model_input_from(form: DataFrame, lines: DataFrame) -> DataFrame:
     """Form features joined to venue-paired lines, with public shares on a 0-1 scale."""
+    lines = materialize(lines.sparkSession, lines.select("game_id", "location", "team_id", "line_date", "season", *ingest.LINE_PRICES, "spread"), "clean_lines")
     scaled = lines.withColumns({
         c: F.when(lines.agg(F.max(c) > 1).scalar(), F.col(c) / 100.0).otherwise(F.col(c))
         for c in ("percent_bet_ml", "percent_bet_spread")})

@@ -48,7 +48,7 @@ CLEAN_LINE_COLUMNS = [
     "percent_bet_ml", "percent_bet_spread", "pts", "spread", "total", "result",
 ]
 
-_LINE_DOUBLES = ["avg_line_ml", "avg_line_spread", "avg_odds_spread", "avg_line_ou",
+LINE_PRICES = ["avg_line_ml", "avg_line_spread", "avg_odds_spread", "avg_line_ou",
                  "avg_odds_ou", "percent_bet_ml", "percent_bet_spread"]
 
 
@@ -91,7 +91,7 @@ def annotate_betting_lines(raw: DataFrame) -> DataFrame:
               .otherwise(F.col("status")))
     return versions.select(
         "game_id", "team_id", "line_date", "season", location.alias("location"), "team", "opp_team",
-        *[nan_to_null(c).alias(c) for c in _LINE_DOUBLES],
+        *[nan_to_null(c).alias(c) for c in LINE_PRICES],
         "pts", "spread", "total", "result", "loaded_at", "n_copies", status.alias("status"),
     )
 
@@ -220,7 +220,7 @@ FROM complete WHERE n_rows = 2
 CLEAN_BETTING_LINES_SQL = f"""
 WITH {_VERSIONED_SQL.format(table="betting_lines")}
 SELECT game_id, team_id, line_date, season, lower(regexp_replace(location, '^\\s+|\\s+$', '', 'g')) AS location, team, opp_team,
-    {", ".join(_sql_nan_to_null(c) for c in _LINE_DOUBLES)},
+    {", ".join(_sql_nan_to_null(c) for c in LINE_PRICES)},
     pts, spread, total, result
 FROM kept WHERE lower(regexp_replace(location, '^\\s+|\\s+$', '', 'g')) IN ('home', 'away')
 """
