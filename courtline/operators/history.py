@@ -6,17 +6,16 @@ by a day column and a tie-break column, inside a group such as (season, team).
 Scale design. A plain ``Window.partitionBy(group).orderBy(day)`` puts a whole
 group in one task, and one entity (a touring team present in a fifth of all
 games) can hold a large share of the rows. These operators split the
-sequence into *blocks* (a few days each, or one value where the order is not
-by date):
+sequence into *blocks* (one block per day):
 
-1. rows are hash-partitioned by (group, block) and running sums are taken
+1. rows are hash-partitioned by (group, day) and running sums are taken
    within each block;
-2. block totals form a small table (one row per group and block) on
-   which the running offsets over earlier blocks are computed;
-3. offsets are joined back on (group, block).
+2. block totals form a small table (one row per group and day) on which the
+   running offsets over earlier days are computed;
+3. offsets are joined back on (group, day).
 
-The largest task then holds one entity's rows of one block, and the only
-group-wide window runs over the small block table. Group and block form one key,
+The largest task then holds one entity's rows of one day, and the only
+group-wide window runs over the small block table. Group and day form one key,
 so the rows of step 1 stay where they are in step 3. Steps 1 and 2 each read
 the input: pass a written table where much work lies behind it.
 """
@@ -27,15 +26,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from courtline.plans.storage import materialize
 
 _UNBOUNDED = Window.unboundedPreceding
 #: Rows of a block where blocks are cut by size.
 BLOCK_ROWS = 500_000
-#: Days of a block of running sums.
-BLOCK_DAYS = 16
 
 
 def even_blocks(df: DataFrame, order_cols: list[str], rows: int = BLOCK_ROWS) -> DataFrame:
@@ -68,32 +64,29 @@ def running_before(df: DataFrame, group_cols: list[str], day_col: str, order_col
     (number of rows on strictly earlier days).
     """
     names = list(sums)
-    dated = isinstance(df.schema[day_col].dataType, T.DateType)
-    number = F.coalesce(F.unix_date(day_col), F.lit(0)) if dated else F.lit(0)
     # Unlike the columns in it, the key is never NULL, so a plain equality joins on it.
-    key = F.struct(*group_cols, F.col(day_col).isNull().alias("_day_null"), (F.floor(number / BLOCK_DAYS) if dated else F.col(day_col)).alias("_span"))
-    # The sums are worked out after the shuffle, which then carries each value once.
-    tmp = df.withColumns({"_at": key, "_day": number}).repartition("_at").withColumns({f"_v_{k}": v for k, v in sums.items()})
+    key = F.struct(*group_cols, F.col(day_col).isNull().alias("_day_null"), F.col(day_col).alias("_day"))
+    # The values are worked out after the shuffle, which then carries each column once.
+    tmp = df.withColumn("_at", key).repartition("_at").withColumns({f"_v_{k}": v for k, v in sums.items()})
     block = Window.partitionBy("_at")
-    ordered = block.orderBy("_day", *order_cols)
+    ordered = block.orderBy(*order_cols)
     running = ordered.rowsBetween(_UNBOUNDED, -1)
-    days_before = block.orderBy("_day").rangeBetween(_UNBOUNDED, -1)
     with_block = tmp.withColumns({
         "_in_pos": F.row_number().over(ordered) - 1,
-        "_day_n": F.count(F.lit(1)).over(days_before),
+        "_blk_n": F.count(F.lit(1)).over(block),
         **{f"_in_{k}": F.coalesce(F.sum(f"_v_{k}").over(running), F.lit(0)) for k in names},
-        **{f"_day_{k}": F.coalesce(F.sum(f"_v_{k}").over(days_before), F.lit(0)) for k in names},
+        **{f"_blk_{k}": F.coalesce(F.sum(f"_v_{k}").over(block), F.lit(0)) for k in names},
     })
-    totals = tmp.groupBy("_at").agg(F.count(F.lit(1)).alias("_blk_n"), *[F.coalesce(F.sum(f"_v_{k}"), F.lit(0)).alias(f"_blk_{k}") for k in names])
     at = F.col("_at").getField
-    earlier = Window.partitionBy(*[at(c) for c in group_cols]).orderBy(at("_day_null"), at("_span")).rowsBetween(_UNBOUNDED, -1)
-    offsets = totals.select("_at", *[F.coalesce(F.sum(f"_blk_{k}").over(earlier), F.lit(0)).alias(f"_off_{k}") for k in ["n", *names]])
+    earlier_days = Window.partitionBy(*[at(c) for c in group_cols]).orderBy(at("_day_null"), at("_day")).rowsBetween(_UNBOUNDED, -1)
+    offsets = with_block.where(F.col("_in_pos") == 0).select(
+        "_at", *[F.coalesce(F.sum(f"_blk_{k}").over(earlier_days), F.lit(0)).alias(f"_off_{k}") for k in ["n", *names]])
     return with_block.join(offsets, "_at").select(
         *df.columns,
         *[(F.col(f"_off_{k}") + F.col(f"_in_{k}")).alias(k) for k in names],
-        *[(F.col(f"_off_{k}") + F.col(f"_day_{k}")).alias(f"{k}_prev_days") for k in names],
+        *[F.col(f"_off_{k}").alias(f"{k}_prev_days") for k in names],
         (F.col("_off_n") + F.col("_in_pos")).cast("long").alias("seq_pos"),
-        (F.col("_off_n") + F.col("_day_n")).cast("long").alias("seq_pos_day"),
+        F.col("_off_n").cast("long").alias("seq_pos_day"),
     )
 
 
