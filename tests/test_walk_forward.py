@@ -46,6 +46,17 @@ def test_merged_moments_equal_one_pass(seasons):
     assert merged == whole and (whole.means["x"], whole.sds["x"]) == pytest.approx(tuple(plain))
 
 
+def test_moments_of_many_columns_equal_one_aggregate(spark):
+    """Made-up values of very different sizes, some of them missing, in two groups."""
+    names = [f"c{i}" for i in range(30)]
+    rows = [("ab"[i % 2], *(None if (i + k) % 7 == 0 else (i - 20) * 10.0 ** (k % 12 - 4) / 3 for k in range(30))) for i in range(50)]
+    df = spark.createDataFrame(rows, ["side", *names])
+    found, plain = DS.moments_by(df, names, "side"), df.groupBy("side").agg(F.count("*").alias("rows"), *DS.moments(names)).sort("side").collect()
+    assert [row.asDict() for row in found] == [row.asDict() for row in plain]
+    scaler, (means, sds) = DS.fit_scaler(df, names, F.lit(True)), (df.select(*(f(c).alias(c) for c in names)).first() for f in (F.avg, F.stddev_pop))
+    assert all((scaler.means[c], scaler.sds[c]) == pytest.approx((means[c], sds[c]), rel=1e-6) for c in names)
+
+
 def test_bets_by_hand(spark):
     """Two days of made-up games at even odds; stakes follow the cash left, winnings come the next day."""
     day = [dt.date(2018, 1, 1), dt.date(2018, 1, 2)]
