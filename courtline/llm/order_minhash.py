@@ -8,6 +8,9 @@ the sketch follows edit similarity, not just the set of words.
 Texts that share a sample are candidates. An alignment of their shingle sequences decides: similar are
 texts whose longest common subsequence is at least 0.8 of all shingles of both. As that bounds how far
 the sequences can shift against each other, only a band around the diagonal is aligned.
+
+Leaders of each group of candidates are aligned with all others first. Between texts that no chain of links
+connects by then, parity sketches rule out most pairs, and all others are aligned too: no link is lost.
 """
 
 from __future__ import annotations
@@ -20,21 +23,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.common import documents, joined, look_up, mix, slices, whole_texts, word_hashes
+from courtline.llm.common import components, documents, joined, look_up, mix, slices, whole_texts, word_hashes
+from courtline.llm.shingle_join import bands_of, bits, link_groups
 from courtline.plans.storage import materialize
 from courtline.tasks import ship_by_value
 
 ship_by_value(__name__)
 
 SHINGLE_WORDS = 5
-SIMILARITY = 0.8
+PERCENT = 80
+SIMILARITY = PERCENT / 100
 #: Hash functions and shingles in each sample. At a similarity of 0.8 a pair is missed less than once in a thousand.
 SAMPLES, SAMPLED = 40, 8
 #: Texts of fewer shingles are also sampled in this way, as a large sample takes in most of a short text.
 SHORT_SHINGLES, SHORT_SAMPLES, SHORT_SAMPLED = 64, 16, 4
 #: And texts of very few shingles in this way too.
 TINY_SHINGLES, TINY_SAMPLES, TINY_SAMPLED = 12, 12, 2
-#: Leaders that each bucket has in turn.
+#: Leaders that each bucket has in turn before all texts not yet connected are compared.
 ROUNDS = 2
 #: Pairs of one text that are aligned in one task's group.
 PAIRS_TOGETHER = 64
@@ -160,23 +165,34 @@ def aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(check, "doc_id long, leader long")
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node that links lead to, for the pairs ``doc_id``, ``leader``.
+def parity_sketches(texts: DataFrame) -> DataFrame:
+    """``doc_id``, ``band``, ``size`` and ``bits`` of each text, a row for each band of sizes in which it can meet similar ones."""
 
-    Each round takes the smallest root among a node and its neighbours and then that root's own root, so the
-    number of rounds grows with the logarithm of the longest chain.
-    """
-    spark = links.sparkSession
-    ways = F.explode(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a in ("doc_id", "leader") for b in ("doc_id", "leader"))))
-    edges = materialize(spark, links.select(ways.alias("e")).select("e.*").distinct(), "duplicate_edges")
-    roots = materialize(spark, edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")), "duplicate_roots")
-    while True:
-        near = edges.join(roots, edges["b"] == roots["node"]).groupBy("a").agg(F.min("root").alias("near"), F.max("root").alias("far"))
-        jump = roots.select(F.col("node").alias("near"), F.col("root").alias("beyond"))
-        after = materialize(spark, near.join(jump, "near").select(F.col("a").alias("node"), F.col("beyond").alias("root"), (F.col("beyond") != F.col("far")).alias("open")), "duplicate_roots")
-        roots = after.select("node", "root")
-        if after.where("open").isEmpty():
-            return roots
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = []
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), shingles(batch.column("text").to_pylist())):
+                labelled = label_occurrences(found)
+                rows += [(doc_id, low, len(found), bits(labelled, high)) for low, high in bands_of(len(found), PERCENT)]
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()])], ["doc_id", "band", "size", "bits"])
+
+    return texts.mapInArrow(add, "doc_id long, band long, size long, bits binary")
+
+
+def connect_rest(shared: DataFrame, middle: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of all linked texts, once every pair in a bucket is decided or connected by ``links`` and those found here."""
+    spark, roots = shared.sparkSession, components(links)
+    placed = shared.select("bucket", "doc_id").join(roots, F.col("doc_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "doc_id"))
+    apart = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    rest = materialize(spark, shared.select("bucket", "doc_id").join(apart.select("bucket"), "bucket", "left_semi"), "open_buckets")
+    if rest.isEmpty():
+        return roots
+    known = materialize(spark, parity_sketches(texts.join(rest, "doc_id", "left_semi")).join(middle, "doc_id"), "parity_sketches")
+    met = rest.join(known.select("doc_id", "band"), "doc_id")
+    # Near copies share many samples. Buckets in which the very same texts met count once.
+    same = met.groupBy("bucket", "band").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("all")).where("members > 1")
+    groups = met.join(same, ["bucket", "band"]).select("doc_id", "band", "members", F.xxhash64("band", "all").alias("bucket")).distinct()
+    return link_groups(materialize(spark, groups, "open_groups"), known, lambda pairs: aligned(pairs, texts), PERCENT, links, roots)
 
 
 def near_duplicates(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -185,8 +201,8 @@ def near_duplicates(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     Texts of equal words are one text from the start, so copies cost no comparison. Within a bucket of texts
     that share a sample, a leader is compared with all others: the text that shares most samples with others,
     as it lies nearest to the middle of its group. Of the texts unlike it, one leads the next round and is again
-    compared with all. So every pair in a bucket of up to ``rounds + 1`` texts is decided, and comparisons grow
-    with the texts in a bucket, not with their pairs; each text also meets the leaders of its other buckets.
+    compared with all. After ``rounds`` leaders most similar texts are connected. Every pair of a bucket that is
+    not is then decided as well, so the classes do not depend on who led.
 
     Texts without words (null, empty or signs only) are classes of their own. ``doc_id`` should be unique;
     rows that repeat an id share a class. An empty table gives no rows.
@@ -211,7 +227,7 @@ def near_duplicates(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         pairs = members.join(leaders, "bucket").where("doc_id != leader").select("doc_id", "leader").distinct()
         found = materialize(spark, aligned(materialize(spark, pairs, "candidate_pairs"), texts), "similar_pairs")
         links = found if links is None else links.union(found)
-    roots = components(links)
+    roots = connect_rest(shared, middle, texts, links)
     classes = copies.join(roots, F.col("rep") == F.col("node"), "left").select("words_key", "n", F.coalesce("root", "rep").alias("rep"))
     found = look_up(drawn.select("doc_id", "words_key"), materialize(spark, classes, "text_classes"), "words_key", "n")
     return found.select("doc_id", F.coalesce("rep", "doc_id").alias("class_id"))

@@ -17,15 +17,14 @@ groups of near copies take comparisons of bits, not of texts. Nothing is capped:
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtline.llm.common import documents, joined, look_up, mix, slices, whole_texts, word_hashes
-from courtline.llm.order_minhash import components
+from courtline.llm.common import components, documents, joined, look_up, mix, slices, whole_texts, word_hashes
 from courtline.plans.storage import materialize
 from courtline.tasks import ship_by_value
 
@@ -73,8 +72,8 @@ def shingle_sets(texts: list[str]) -> list[np.ndarray]:
     return out
 
 
-def largest_partner(size: int) -> int:
-    return size * 100 // SIMILARITY
+def largest_partner(size: int, similarity: int = SIMILARITY) -> int:
+    return size * 100 // similarity
 
 
 def difference(both: int) -> int:
@@ -82,13 +81,13 @@ def difference(both: int) -> int:
     return both * (100 - SIMILARITY) // (100 + SIMILARITY)
 
 
-def bands_of(size: int) -> list[tuple[int, int]]:
+def bands_of(size: int, similarity: int = SIMILARITY) -> list[tuple[int, int]]:
     """Smallest and largest size of the bands in which a set of ``size`` meets others: its own, and the next if partners may lie there."""
     low = 1
     while True:
         high = int(low * BAND_RATIO) + 1
         if size < high:
-            return [(low, high - 1)] + ([(high, int(high * BAND_RATIO))] if largest_partner(size) >= high else [])
+            return [(low, high - 1)] + ([(high, int(high * BAND_RATIO))] if largest_partner(size, similarity) >= high else [])
         low = high
 
 
@@ -139,7 +138,8 @@ def sketches(docs: DataFrame) -> DataFrame:
 class Group:
     """Texts that met in a section: their ids, sizes, components, whether they are settled, and their sketches as words of bits."""
 
-    def __init__(self, rows: pa.Table):
+    def __init__(self, rows: pa.Table, similarity: int):
+        self.similarity = similarity
         self.doc_id, self.size, self.root, self.near = (rows[name].to_numpy() for name in ("doc_id", "size", "root", "near"))
         self.settled = rows["settled"].to_numpy(zero_copy_only=False)
         self.bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(self.doc_id), -1)
@@ -147,11 +147,11 @@ class Group:
     def alike(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Of the pairs of places, whether they may be similar, lie in different components and are both open."""
         small, large = np.minimum(self.size[one], self.size[other]), np.maximum(self.size[one], self.size[other])
-        open_pairs = (self.root[one] != self.root[other]) & ~self.settled[one] & ~self.settled[other] & (small * 100 >= large * SIMILARITY)
+        open_pairs = (self.root[one] != self.root[other]) & ~self.settled[one] & ~self.settled[other] & (small * 100 >= large * self.similarity)
         apart = np.zeros(np.broadcast_shapes(one.shape, other.shape), np.int64)
         for word in self.bits.T:
             apart += np.bitwise_count(word[one] ^ word[other])
-        return open_pairs & (apart <= (small + large) * (100 - SIMILARITY) // (100 + SIMILARITY))
+        return open_pairs & (apart <= (small + large) * (100 - self.similarity) // (100 + self.similarity))
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Places of all pairs that may be similar."""
@@ -164,7 +164,7 @@ class Group:
         return np.concatenate(ones), np.concatenate(others)
 
 
-def possible_links(groups: DataFrame) -> DataFrame:
+def possible_links(groups: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Compare the sketches within each group: ``doc_id``, ``leader`` for pairs that may be similar.
 
     Of a dense group only the pairs of a few ``HUBS`` are returned, those nearest to the middle. These rows name the group,
@@ -182,7 +182,7 @@ def possible_links(groups: DataFrame) -> DataFrame:
         small = sizes[member_of] <= SMALL_GROUP
         for bits_of_sketch in np.unique(width[small]):
             chosen = np.flatnonzero(small & (width == bits_of_sketch))
-            group, texts, place = member_of[chosen], Group(rows.take(pa.array(chosen))), np.arange(len(chosen))
+            group, texts, place = member_of[chosen], Group(rows.take(pa.array(chosen)), similarity), np.arange(len(chosen))
             for step in range(1, SMALL_GROUP):
                 place = place[place + step < len(chosen)]
                 place = place[group[place] == group[place + step]]
@@ -191,7 +191,7 @@ def possible_links(groups: DataFrame) -> DataFrame:
                 one = place[texts.alike(place, place + step)]
                 yield links(texts, one, one + step, None)
         for at in np.flatnonzero(sizes > SMALL_GROUP):
-            texts = Group(rows.slice(edges[at], sizes[at]))
+            texts = Group(rows.slice(edges[at], sizes[at]), similarity)
             one, other = texts.pairs()
             if len(one) <= 2 * sizes[at]:
                 yield links(texts, one, other, None)
@@ -259,40 +259,29 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.mapInArrow(check, "doc_id long, leader long")
 
 
-def similar_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row: the smallest ``doc_id`` that chains of similar texts lead to.
+def link_groups(shared: DataFrame, known: DataFrame, verify: Callable[[DataFrame], DataFrame], similarity: int = SIMILARITY,
+                links: DataFrame | None = None, roots: DataFrame | None = None) -> DataFrame:
+    """``node`` and ``root`` of all linked texts, once every pair of texts that met is ruled out, verified or connected by other links.
 
-    Texts with equal sets are one text from the start. Texts without words (null, empty or blank) have no shingles and are
-    linked with nothing. ``doc_id`` should be unique; rows that repeat an id share a component. An empty table gives no rows.
+    ``shared`` has ``doc_id``, ``band``, ``bucket`` and its number of ``members``; ``known`` the ``size``, ``near`` and ``bits`` of each
+    ``doc_id`` and ``band``. ``verify`` returns the similar ones of pairs ``doc_id``, ``leader``; ``links`` are those known before and
+    ``roots`` their components.
     """
-    spark = docs.sparkSession
-    drawn = materialize(spark, sketches(docs), "set_sketches")
-    copies = materialize(spark, drawn.where("own AND set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.count("*").alias("n")), "distinct_sets")
-    distinct = drawn.where("band > 0").join(copies.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id", "band"])
-    met = Window.partitionBy("bucket")
-    places = distinct.select("doc_id", "band", F.explode("sections").alias("bucket")).repartition("bucket")
-    # Near copies agree in many sections. Those in which the very same texts met count once, as one bucket.
-    grouped = places.select("doc_id", "band", F.count("*").over(met).alias("members"), F.bit_xor(F.xxhash64("doc_id")).over(met).alias("bucket"))
-    shared = materialize(spark, grouped.where("members > 1").distinct(), "shared_sections")
-    # Sketches go only to texts that met others; block by block where very many met.
-    near = shared.groupBy("doc_id").agg(F.sum("members").alias("near"))
-    texts = materialize(spark, whole_texts(docs).join(near, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "met_texts")
-    known = materialize(spark, drawn.where("band > 0").join(near, "doc_id").select("doc_id", "band", "size", "near", "bits").dropDuplicates(["doc_id", "band"]), "met_sketches")
+    spark = shared.sparkSession
     blocks = F.ceil(F.col("members") / BLOCK)
     own = F.pmod(F.xxhash64("doc_id"), blocks)
     waiting = shared.select("doc_id", "band", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")).select(
         "doc_id", "band", "bucket", F.least("own", "other").alias("one_block"), F.greatest("own", "other").alias("other_block"), F.lit(False).alias("settled"))
-    links, roots = None, None
     keys = ["bucket", "one_block", "other_block"]
     while True:
         groups = waiting.join(known, ["doc_id", "band"])
         groups = groups.withColumn("root", F.col("doc_id")) if roots is None else groups.join(roots, F.col("doc_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "doc_id"))
-        found = materialize(spark, possible_links(groups.select(*keys, "doc_id", "size", "root", "near", "settled", "bits")), "possible_links")
+        found = materialize(spark, possible_links(groups.select(*keys, "doc_id", "size", "root", "near", "settled", "bits"), similarity), "possible_links")
         pairs = materialize(spark, found.select(F.least("doc_id", "leader").alias("doc_id"), F.greatest("doc_id", "leader").alias("leader")).distinct(), "possible_pairs")
         # One link for each text first; most others then lie within a component.
         likely = pairs.groupBy("doc_id").agg(F.min("leader").alias("leader"))
         for turn in range(2):
-            checked = materialize(spark, verified(likely, texts), "similar_sets")
+            checked = materialize(spark, verify(likely), "similar_sets")
             links = checked if links is None else links.union(checked)
             roots = components(links)
             if turn == 0:
@@ -304,6 +293,29 @@ def similar_texts(docs: DataFrame) -> DataFrame:
             break
         again = waiting.join(hubs.select(*keys).distinct(), keys, "left_semi").join(hubs.withColumn("now", F.lit(True)), [*keys, "doc_id"], "left")
         waiting = materialize(spark, again.select("doc_id", "band", *keys, (F.col("settled") | F.col("now").isNotNull()).alias("settled")), "waiting_texts")
+    return roots
+
+
+def similar_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every row: the smallest ``doc_id`` that chains of similar texts lead to.
+
+    Texts with equal sets are one text from the start. Texts without words (null, empty or blank) have no shingles and are
+    linked with nothing. ``doc_id`` should be unique; rows that repeat an id share a component. An empty table gives no rows.
+    """
+    spark = docs.sparkSession
+    drawn = materialize(spark, sketches(docs), "set_sketches")
+    copies = materialize(spark, drawn.where("own AND set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.count("*").alias("n")), "distinct_sets")
+    distinct = drawn.where("band > 0").join(copies.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id", "band"])
+    met = Window.partitionBy("bucket")
+    places = distinct.select("doc_id", "band", F.explode("sections").alias("bucket")).repartition("bucket")
+    # Near copies agree in many sections. Those in which the very same texts met count once, as one bucket.
+    grouped = places.select("doc_id", "band", F.count("*").over(met).alias("members"), F.bit_xor(F.xxhash64("doc_id")).over(met).alias("bucket"))
+    shared = materialize(spark, grouped.where("members > 1").distinct(), "shared_sections")
+    # Sketches go only to texts that met others; block by block where very many met.
+    near = shared.groupBy("doc_id").agg(F.sum("members").alias("near"))
+    texts = materialize(spark, whole_texts(docs).join(near, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "met_texts")
+    known = materialize(spark, drawn.where("band > 0").join(near, "doc_id").select("doc_id", "band", "size", "near", "bits").dropDuplicates(["doc_id", "band"]), "met_sketches")
+    roots = link_groups(shared, known, lambda pairs: verified(pairs, texts))
     classes = copies.join(roots, F.col("rep") == F.col("node"), "left").select("set_key", "n", F.coalesce("root", "rep").alias("rep"))
     named = look_up(drawn.where("own").select("doc_id", "size", "set_key"), materialize(spark, classes, "set_classes"), "set_key", "n")
     return named.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("rep", "doc_id").alias("component_id"))

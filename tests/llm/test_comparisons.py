@@ -57,6 +57,31 @@ def test_near_copies_share_a_class_and_others_stay_apart(spark, odd_docs, no_doc
     assert order_minhash.near_duplicates(no_docs).count() == 0
 
 
+def test_pairs_unlike_all_leaders_are_linked(spark):
+    """Made-up texts: 70 pairs of near copies, all of them versions of one text that are just too different from each other."""
+    rng, texts = random.Random(21), []
+    base = words(rng, 800)
+
+    def changed(text, n):
+        places = set(rng.sample(range(5, 795, 6), n))
+        return [words(rng, 1)[0] + "x" if i in places else word for i, word in enumerate(text)]
+
+    for _ in range(70):
+        version = changed(base, 3)
+        texts += [" ".join(changed(version, 8)), " ".join(changed(version, 8))]
+    found = order_minhash.shingles(texts)
+    samples = [set(order_minhash.sketch(one)) for one in found]
+    expected = list(range(len(texts)))
+    for i, one in enumerate(found):
+        for j in range(i):
+            if expected[i] != expected[j] and samples[i] & samples[j] and order_minhash.similar(one, found[j]):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if x == high else x for x in expected]
+    assert 40 < len(set(expected)) < 80
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {row.doc_id: row.class_id for row in order_minhash.near_duplicates(docs).collect()} == dict(enumerate(expected))
+
+
 def test_short_texts_with_one_word_more_share_a_sample():
     rng = random.Random(15)
     for _ in range(2000):
