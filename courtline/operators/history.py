@@ -17,7 +17,8 @@ sequence into *blocks* (one block per day):
 The largest task then holds one entity's rows of one day, and the only
 group-wide window runs over the small block table. Group and day form one key,
 so the rows of step 1 stay where they are in step 3. Steps 1 and 2 each read
-the input: pass a written table where much work lies behind it.
+the input, but share its shuffle: pass a written table where much work lies
+behind it.
 """
 
 from __future__ import annotations
@@ -66,10 +67,14 @@ def running_before(df: DataFrame, group_cols: list[str], day_col: str, order_col
     names = list(sums)
     # Unlike the columns in it, the key is never NULL, so a plain equality joins on it.
     key = F.struct(*group_cols, F.col(day_col).isNull().alias("_day_null"), F.col(day_col).alias("_day"))
-    # The values are worked out after the shuffle, which then carries each column once.
-    tmp = df.withColumn("_at", key).repartition("_at").withColumns({f"_v_{k}": v for k, v in sums.items()})
+    at = F.col("_at").getField
+    # Group and day travel within the key, and the values are worked out after the shuffle, which then carries each column once.
+    inside = {**{c: at(c) for c in group_cols}, day_col: at("_day")}
+    dealt = df.withColumn("_at", key).drop(*inside).repartition("_at")
+    tmp = dealt.withColumns(inside).withColumns({f"_v_{k}": v for k, v in sums.items()})
     block = Window.partitionBy("_at")
-    ordered = block.orderBy(*order_cols)
+    # All other columns break ties. So reruns agree, and both uses of the rows need the same columns and share one shuffle.
+    ordered = block.orderBy(*order_cols, *[c for c, kind in dealt.dtypes if c not in ("_at", *order_cols) and "map<" not in kind and "variant" not in kind])
     running = ordered.rowsBetween(_UNBOUNDED, -1)
     with_block = tmp.withColumns({
         "_in_pos": F.row_number().over(ordered) - 1,
@@ -77,7 +82,6 @@ def running_before(df: DataFrame, group_cols: list[str], day_col: str, order_col
         **{f"_in_{k}": F.coalesce(F.sum(f"_v_{k}").over(running), F.lit(0)) for k in names},
         **{f"_blk_{k}": F.coalesce(F.sum(f"_v_{k}").over(block), F.lit(0)) for k in names},
     })
-    at = F.col("_at").getField
     earlier_days = Window.partitionBy(*[at(c) for c in group_cols]).orderBy(at("_day_null"), at("_day")).rowsBetween(_UNBOUNDED, -1)
     offsets = with_block.where(F.col("_in_pos") == 0).select(
         "_at", *[F.coalesce(F.sum(f"_blk_{k}").over(earlier_days), F.lit(0)).alias(f"_off_{k}") for k in ["n", *names]])

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtline.operators import columns as C
+from courtline.operators.history import running_before
 
 
 def test_project_and_drop_matching(spark):
@@ -53,3 +55,13 @@ def test_union_by_name(spark):
     a = spark.createDataFrame([(1, "x")], "id long, s string")
     b = spark.createDataFrame([(2,)], "id long")
     assert sorted((r.id, r.s) for r in C.union_tables([a, b]).collect()) == [(1, "x"), (2, None)]
+
+
+def test_sums_do_not_depend_on_the_order_of_equal_games(spark):
+    """Made-up rows that repeat a game's id with different values."""
+    rows = [("a", 1, 7, float(v)) for v in range(5)] + [("a", None, 8, 1.0), (None, 1, 7, 2.0)]
+    found = []
+    for given in (rows, rows[::-1]):
+        df = spark.createDataFrame(given, "team string, day int, game int, x double").coalesce(1)
+        found.append(sorted(map(str, running_before(df, ["team"], "day", ["game"], {"s": F.col("x")}).collect())))
+    assert found[0] == found[1] and len(found[0]) == len(rows)
