@@ -85,3 +85,7 @@ def test_auc_matches_pairwise_definition(spark):
     rows = [(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1)]
     df = spark.createDataFrame(rows, "prob_home_cover double, label int").withColumn("k", F.lit(1))
     assert E.roc_auc(df, ["k"]).first().auc == pytest.approx(0.875)
+def test_tasks_grow_slower_than_the_games():
+    assert C.partitions_for(27_600_000) < 3 * C.partitions_for(460_000)
+
+
