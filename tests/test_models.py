@@ -38,6 +38,14 @@ def test_forest_learns_signal(planted):
     assert sum(model.featureImportances.toArray()) == pytest.approx(1.0)
 
 
+def test_forest_with_places_kept_equals_one_without(planted, monkeypatch):
+    kept = C.fit_forest(planted, trees=20, depth=5)
+    monkeypatch.setattr(C, "PLACES_KEPT", 0)
+    plain = C.fit_forest(planted, trees=20, depth=5)
+    assert kept.getCacheNodeIds() and not plain.getCacheNodeIds()
+    assert kept.toDebugString.partition("\n")[2] == plain.toDebugString.partition("\n")[2]
+
+
 def test_kernel_learns_signal(planted):
     model = C.fit_kernel(planted)
     assert _test_accuracy(C.score_kernel(model, planted.frame)) > 0.8
@@ -81,11 +89,11 @@ def test_few_games_spread_over_the_cores_and_many_make_few_tasks():
     assert C.partitions_for(30_000_000) < 200
 
 
-def test_auc_matches_pairwise_definition(spark):
-    rows = [(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1)]
-    df = spark.createDataFrame(rows, "prob_home_cover double, label int").withColumn("k", F.lit(1))
-    assert E.roc_auc(df, ["k"]).first().auc == pytest.approx(0.875)
 def test_tasks_grow_slower_than_the_games():
     assert C.partitions_for(27_600_000) < 3 * C.partitions_for(460_000)
 
 
+def test_auc_matches_pairwise_definition(spark):
+    rows = [(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1)]
+    df = spark.createDataFrame(rows, "prob_home_cover double, label int").withColumn("k", F.lit(1))
+    assert E.roc_auc(df, ["k"]).first().auc == pytest.approx(0.875)
